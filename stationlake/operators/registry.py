@@ -34,13 +34,14 @@ def registry_id(line: str = "line"):
 
 
 def stations(registry: DataFrame, layout: dict = CORRECT_LAYOUT,
-             country: str | None = HOME_COUNTRY) -> DataFrame:
+             country: str | None = HOME_COUNTRY, keep: list[str] | None = None) -> DataFrame:
     """One row per registry line of the country: id, latitude, longitude, elevation, name.
 
     Blank fields are null; a numeric field that is not a number is null; elevation
-    -999.9 (unknown) is kept as it is. An id on two lines gives two rows.
+    -999.9 (unknown) is kept as it is. An id on two lines gives two rows. `keep` names
+    registry columns (such as line_no) carried along in front.
     """
-    cols = []
+    cols = [F.col(c) for c in (keep or [])]
     for name in ("id", "latitude", "longitude", "elevation", "name"):
         first, last = layout[name]
         if name in NUMERIC_FIELDS:

@@ -25,11 +25,12 @@ def _number_sql(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '{NUMBER_RE}') THEN TRY_CAST({expr} AS FLOAT) END"
 
 
-def _stations_sql(layout: dict) -> str:
+def _stations_sql(layout: dict, with_line_no: bool = False) -> str:
     f = {k: _field_sql(*v) for k, v in layout.items()}
+    line_no = "line_no, " if with_line_no else ""
     return f"""
-SELECT id, latitude, longitude, elevation, name FROM (
-  SELECT nullif({f['id']}, '') AS id, {_number_sql(f['latitude'])} AS latitude,
+SELECT {line_no}id, latitude, longitude, elevation, name FROM (
+  SELECT line_no, nullif({f['id']}, '') AS id, {_number_sql(f['latitude'])} AS latitude,
          {_number_sql(f['longitude'])} AS longitude, {_number_sql(f['elevation'])} AS elevation,
          nullif({f['name']}, '') AS name
   FROM station_registry)
@@ -53,6 +54,8 @@ def load_stations(spark: SparkSession, input_dir: str, layout: dict = registry.C
 
 
 LOAD_STATIONS_SQL = _stations_sql(registry.CORRECT_LAYOUT)
+# Station rows with the registry line number that identifies each row.
+STATION_ROWS_SQL = _stations_sql(registry.CORRECT_LAYOUT, with_line_no=True)
 
 
 def load_stations_reference_layout(spark: SparkSession, input_dir: str) -> DataFrame:
