@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "version string, format string, committed_ms long"
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -29,17 +30,21 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    spark = df.sparkSession
-    record = spark.createDataFrame([(version, fmt)], "version string, format string")
-    record.coalesce(1).write.mode("append").json(f"{path}/{COMMITS}")
+    commit(df.sparkSession, path, version, fmt)
     return target
 
 
+def commit(spark: SparkSession, path: str, version: str, fmt: str = "parquet") -> None:
+    """Make the complete folder `path/version` the current content of the table."""
+    record = spark.createDataFrame([(version, fmt, int(time.time() * 1000))], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{path}/{COMMITS}")
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None when nothing was published."""
     try:
-        commits = spark.read.schema("version string, format string").json(f"{path}/{COMMITS}")
-        row = commits.agg(F.max("version").alias("v")).first()
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/{COMMITS}")
+        row = commits.agg(F.max_by("version", F.struct("committed_ms", "version")).alias("v")).first()
     except Exception as err:  # a table never published has no commit folder
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
