@@ -68,6 +68,8 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int | None, *, point_key:
     n_sites = int(s_stats["n"] or 0)
     extent = max(float(p_stats["e"] or 0.0), float(s_stats["e"] or 0.0), 1e-6)
     spread = max([float(s_stats[f"w{i}"] or 0.0) for i in range(dims)] + [1e-6])
+    if k is not None and k >= n_sites:
+        k = None  # every site is wanted: one exhaustive round
     if cell is not None:
         size = cell
     elif k is None or n_sites == 0:

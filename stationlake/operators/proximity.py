@@ -54,16 +54,19 @@ def _order(value_nulls_last: bool) -> list[Column]:
 
 
 def nearest_readings_per_day(places: DataFrame, positions: DataFrame, readings: DataFrame,
-                             k: int = 5, first_prefix: int = 16, growth: int = 4) -> DataFrame:
+                             k: int = 5, first_prefix: int = 16, growth: int = 4,
+                             exhaustive_below: int = 64) -> DataFrame:
     """For each place and date, the k readings of that date nearest by planar distance.
 
     places: city, latitude, longitude (distinct). positions: line_no, station_id,
     latitude, longitude. readings: station_id, date, value. Readings are ordered by
     distance, then station_id, then value (nulls last); repeated readings take
     separate ranks. Returns city, latitude, longitude, date, rank, station_id,
-    distance, value.
+    distance, value. With fewer than `exhaustive_below` reporting positions every
+    position is a candidate at once, which is cheaper than pruning so few.
     """
-    at = readings_at_positions(readings, positions).select("line_no", "station_id", "date", "value")
+    # Used by every level below: materialized once instead of re-reading raw lines.
+    at = cut_lineage(readings_at_positions(readings, positions).select("line_no", "station_id", "date", "value"))
     reporting = positions.join(at.select("line_no").distinct(), "line_no", "left_semi")
     n_sites = reporting.count()
     n_places = places.count()
@@ -72,7 +75,7 @@ def nearest_readings_per_day(places: DataFrame, positions: DataFrame, readings:
     sites = reporting.select("line_no", F.col("station_id").alias("site_id"),
                              F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
     parts = []
-    m = first_prefix
+    m = n_sites if n_sites < exhaustive_below else first_prefix
     while n_sites > 0 and n_places > 0:
         final = m >= n_sites
         prefix = k_nearest(pts, sites, None if final else m, point_key=PLACE_KEY, metric=PLANAR,

@@ -317,7 +317,6 @@ def named_query(spark: SparkSession, input_dir: str, name: str, **params) -> Dat
 
 def run_named_query(spark: SparkSession, input_dir: str, name: str = "monthly_mean", **params) -> DataFrame:
     """Entry point of the named-query registry; by default the monthly mean of 1990-2000."""
-    params = params or {"start_year": 1990, "end_year": 2000}
     return named_query(spark, input_dir, name, **params)
 
 
