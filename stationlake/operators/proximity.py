@@ -55,7 +55,7 @@ def _order(value_nulls_last: bool) -> list[Column]:
 
 def nearest_readings_per_day(places: DataFrame, positions: DataFrame, readings: DataFrame,
                              k: int = 5, first_prefix: int = 16, growth: int = 4,
-                             exhaustive_below: int = 64) -> DataFrame:
+                             exhaustive_below: int = 256) -> DataFrame:
     """For each place and date, the k readings of that date nearest by planar distance.
 
     places: city, latitude, longitude (distinct). positions: line_no, station_id,
@@ -71,28 +71,34 @@ def nearest_readings_per_day(places: DataFrame, positions: DataFrame, readings:
     n_sites = reporting.count()
     n_places = places.count()
     pending = cut_lineage(at.groupBy("date").agg(F.count(F.lit(1)).alias("n_d")))
-    pts = places.select(*PLACE_KEY, F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    # Compact place ids (stable once materialized) keep the sorted rows narrow.
+    ids = cut_lineage(places.select(*PLACE_KEY).withColumn("pid", F.monotonically_increasing_id()))
+    pts = ids.select("pid", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
     sites = reporting.select("line_no", F.col("station_id").alias("site_id"),
                              F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
     parts = []
     m = n_sites if n_sites < exhaustive_below else first_prefix
     while n_sites > 0 and n_places > 0:
         final = m >= n_sites
-        prefix = k_nearest(pts, sites, None if final else m, point_key=PLACE_KEY, metric=PLANAR,
+        prefix = k_nearest(pts, sites, None if final else m, point_key=["pid"], metric=PLANAR,
                            tie_break=["site_id"], with_ties=True)
-        prefix = bounded_side(prefix.select(*PLACE_KEY, "line_no", "distance"))
+        # Position order per place as one integer: ties on (distance, station id) share it.
+        prefix = prefix.withColumn("pos", F.dense_rank().over(
+            Window.partitionBy("pid").orderBy("distance", "site_id")))
+        prefix = bounded_side(prefix.select("pid", "line_no", "pos", "distance"))
         todo = at.join(F.broadcast(pending.select("date")) if final else pending.select("date"),
                        "date", "left_semi")
         cand = prefix.join(todo, "line_no")
-        by_pair = Window.partitionBy(*PLACE_KEY, "date")
-        ranked = (
-            cand.withColumn("rank", F.row_number().over(by_pair.orderBy(*_order(True))))
-            .withColumn("c", F.count(F.lit(1)).over(by_pair))
-        )
-        kept = ranked.where(F.col("rank") <= k)
+        by_pair = Window.partitionBy("pid", "date")
+        ranked = cand.withColumn("rank", F.row_number().over(
+            by_pair.orderBy(F.col("pos"), F.asc_nulls_last("value"))))
         if final:
-            parts.append(kept)
+            # A plain rank filter becomes a WindowGroupLimit: each task keeps only the
+            # first k rows per (place, date) before the shuffle.
+            parts.append(ranked.where(F.col("rank") <= k))
             break
+        ranked = ranked.withColumn("c", F.count(F.lit(1)).over(by_pair))
+        kept = ranked.where(F.col("rank") <= k)
         settled = (
             kept.where(F.col("rank") == 1).join(pending, "date")
             .where(F.col("c") >= F.least(F.lit(k), F.col("n_d")))
@@ -112,8 +118,8 @@ def nearest_readings_per_day(places: DataFrame, positions: DataFrame, readings:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*PLACE_KEY, "date", F.col("rank").cast("int").alias("rank"), "station_id",
-                      "distance", "value")
+    return out.join(bounded_side(ids), "pid").select(
+        *PLACE_KEY, "date", F.col("rank").cast("int").alias("rank"), "station_id", "distance", "value")
 
 
 def percent_rank_asc(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
