@@ -3,7 +3,7 @@
 Insults are disguised with digits and signs for letters, with gaps between letters and with drawn-out
 letters. Such spots are read as a noisy copy of ordinary spelling: each sign offers
 the letters it may stand for, and the likeliest path through them under a character model of the
-whole corpus restores the word. The restored text is scored by the words it holds.
+whole corpus restores the word. The restored text is scored by the words in it.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import find_words, hash_word, text_slices, word_hashes
+from stationlake.llm.batches import TextSlice, find_words, text_slices, word_hashes
 from stationlake.llm.labelled import Calibration, calibrate, labelled_sample
+from stationlake.session import cut_lineage
 
 #: Letters that a digit or sign may stand for.
 DISGUISES = {
@@ -37,8 +38,8 @@ CLASSES = 60
 ROWS_PER_CLASS = 3_000
 CALIBRATION_ROWS = 8_000
 LEXICON_WORDS = 20_000
-#: Contexts in which a word of the lexicon must occur at least, and its least log-odds.
-LEAST_CONTEXTS = 4
+#: A word weighs as much as its log-odds are at least, this many standard errors below the estimate (and at least LEAST_ODDS).
+CAUTION = 1.0
 LEAST_ODDS = 2.0
 
 WORD_BYTES = np.zeros(256, dtype=bool)
@@ -51,7 +52,6 @@ GAPS[[ord(c) for c in " .-_*"]] = True
 SPOT = re.compile(r"(?<![^\W_])(?:[^\W\d_][ .\-_*]){3,}[^\W\d_](?![^\W_])|(?:[^\W_]|[@$!|+](?=[^\W_]))+")
 TRICK = re.compile(r"[\d@$!|+]|([^\W\d_])\1\1|[ .\-_*]")
 LETTER = re.compile(r"[^\W\d_]")
-WORD = re.compile(r"[A-Za-z\x80-\U0010FFFF]+")
 
 
 class ToxicityModel(NamedTuple):
@@ -170,21 +170,29 @@ def plain_texts(texts: pa.Array, restore) -> pa.Array:
     return pa.array(out, pa.large_string())
 
 
-def _word_features(texts: pa.Array, words: np.ndarray, odds: np.ndarray) -> np.ndarray:
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of each word."""
+    words = find_words(data, bounds, WORD_BYTES)
+    return word_hashes(data, words), np.repeat(np.arange(len(bounds) - 1), np.diff(words.first))
+
+
+def _slices(texts: pa.Array) -> Iterator[TextSlice]:
+    return text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+
+
+def _odds_features(texts: pa.Array, words: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """For each text, the log of one plus the summed odds of the different lexicon words in it."""
-    out = []
-    for rows, data, bounds in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-        found = find_words(data, bounds, WORD_BYTES)
+    out = [np.empty(0)]
+    for rows, data, bounds in _slices(texts):
+        hashes, row = _words(data, bounds)
         total = np.zeros(len(rows))
-        if len(words) and len(found.starts):
-            hashes = word_hashes(data, found)
+        if len(words):
             place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
             hits = np.flatnonzero(words[place] == hashes)
-            row = np.searchsorted(found.first, hits, "right") - 1
-            pairs = np.unique(row * len(words) + place[hits])
+            pairs = np.unique(row[hits] * len(words) + place[hits])
             total += np.bincount(pairs // len(words), odds[pairs % len(words)], len(rows))
         out.append(np.log1p(total))
-    return np.concatenate(out)[:, None] if out else np.zeros((0, 1))
+    return np.concatenate(out)[:, None]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -201,27 +209,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = restorer(spelling)
         for batch in batches:
-            pairs = set()
-            for text, value in zip(plain_texts(batch.column("text"), restore).to_pylist(), batch.column("label").to_pylist()):
-                words = WORD.findall(text)
-                pairs.update(zip(words, ["", *words], [value] * len(words)))
-            word, before, value = zip(*pairs) if pairs else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(before, pa.string()), pa.array(value, pa.int32())],
-                                             ["word", "before", "label"])
-
-    seen = sample.where("learn").select("text", "label").mapInArrow(contexts, "word string, before string, label int").distinct()
-    counts = seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    odds = F.log((F.col("toxic") + 0.1) / F.lit((total[0] or 0) + 1.0) / ((F.col("clean") + 0.1) / F.lit((total[1] or 0) + 1.0)))
-    lexicon = (counts.where(F.col("toxic") >= LEAST_CONTEXTS).select("word", odds.alias("odds"))
-               .where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc("odds"), "word").limit(LEXICON_WORDS).collect())
-    by_hash = sorted((hash_word(row["word"]), row["odds"]) for row in lexicon)
+            labels = batch.column("label").to_numpy()
+            done = 0
+            for rows, data, bounds in _slices(plain_texts(batch.column("text"), restore)):
+                words, row = _words(data, bounds)
+                before = np.concatenate(([0], words[:-1])).astype(np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(before.view(np.int64)), pa.array(labels[done + row])],
+                                                 ["word", "before", "label"])
+                done += len(rows)
+
+    seen = sample.where("learn").select("text", "label").mapInArrow(contexts, "word long, before long, label int").distinct()
+    counts = cut_lineage(seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    toxic, clean = (x or 0 for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    seen_toxic, seen_clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    odds = F.log(seen_toxic / seen_clean * F.lit((clean + 1) / (toxic + 1))) - CAUTION * F.sqrt(1 / seen_toxic + 1 / seen_clean)
+    lexicon = counts.select("word", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc("odds"), "word").limit(LEXICON_WORDS).collect()
+    by_hash = sorted((row["word"] % (1 << 64), row["odds"]) for row in lexicon)
     words, weights = np.array([h for h, _ in by_hash], np.uint64), np.array([w for _, w in by_hash], float)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = restorer(spelling)
         for batch in batches:
-            values = _word_features(plain_texts(batch.column("text"), restore), words, weights)[:, 0]
+            values = _odds_features(plain_texts(batch.column("text"), restore), words, weights)[:, 0]
             yield pa.RecordBatch.from_arrays([pa.array(values), batch.column("label")], ["feature", "label"])
 
     rows = sample.where("not learn").select("text", "label").mapInArrow(features, "feature double, label int").collect()
@@ -236,6 +245,6 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         restore = restorer(model.spelling)
         for texts in batches:
             plain = plain_texts(pa.array(texts, pa.large_string(), from_pandas=True), restore)
-            yield pd.Series(model.calibration.probability(_word_features(plain, model.words, model.odds)))
+            yield pd.Series(model.calibration.probability(_odds_features(plain, model.words, model.odds)))
 
     return score(text)
