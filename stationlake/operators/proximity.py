@@ -1,31 +1,32 @@
 """City-level temperatures from nearby stations.
 
 The central operator keeps, for every place and date, the k readings of that date
-from the nearest reporting stations. Comparing every place with every reading would
-grow with places x readings; instead each place first takes only its m nearest
-station positions (an exact k-nearest search), and their readings settle most dates:
-
-* a (place, date) is settled when it has min(k, readings on that date) candidates,
-  because the candidates come from a prefix of the place's station order, so no other
-  reading can displace them;
-* a date is finished when every place is settled on it;
-* unfinished dates are redone with a prefix `growth` times longer, and a prefix of
-  every position settles all that remain.
-
-Dates, not (place, date) pairs, carry the progress, so a place with no candidate at
-all on some date is never missed.
+from the nearest reporting stations. Each place first gets its nearest station positions,
+whatever their dates (an exact k-nearest search). Readings are then grouped by date, and a
+place looks down its list for those that report that day. Only where the list ends before k
+readings are found are distances to all of the day's readings measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.operators.joins import bounded_side
 from stationlake.operators.nearest import PLANAR, SPHERE, k_nearest
 from stationlake.session import cut_lineage
 
 PLACE_KEY = ["city", "latitude", "longitude"]
+PLACES_AT_ONCE = 20_000
+PAIRS_AT_ONCE = 1 << 20
+NEAREST_SCHEMA = ("city string, latitude float, longitude float, date date, rank int, station_id string, "
+                  "distance double, value float")
 
 
 def nearest_city(stations: DataFrame, city_rows: DataFrame, swap_axes: bool = False) -> DataFrame:
@@ -43,83 +44,124 @@ def nearest_city(stations: DataFrame, city_rows: DataFrame, swap_axes: bool = Fa
     return stations.join(best.select("line_no", "city"), "line_no", "left")
 
 
-def readings_at_positions(readings: DataFrame, positions: DataFrame) -> DataFrame:
-    """Readings joined to every registry position of their station (an id on two lines joins twice)."""
-    return readings.join(positions.select("line_no", "station_id"), "station_id")
+class PlaceBlock(NamedTuple):
+    """Places with their nearest positions, nearest first; `near` is filled up with -1.
 
+    `tied` is, for each of them, the first one at the same distance.
+    """
 
-def _order(value_nulls_last: bool) -> list[Column]:
-    v = F.asc_nulls_last("value") if value_nulls_last else F.asc("value")
-    return [F.col("distance"), F.col("station_id"), v]
+    pid: np.ndarray
+    latitude: np.ndarray
+    longitude: np.ndarray
+    near: np.ndarray
+    tied: np.ndarray
+
+
+def _place_block(places: DataFrame, nearest: DataFrame) -> PlaceBlock:
+    at = places.orderBy("pid").toPandas()
+    rows = nearest.orderBy("pid", "distance", "site_id").toPandas()
+    place = np.searchsorted(at["pid"], rows["pid"])
+    slot = np.arange(len(rows)) - np.searchsorted(place, place)
+    near = np.full((len(at), int(slot.max(initial=-1)) + 1), -1, np.int64)
+    distance = np.full(near.shape, np.inf)
+    near[place, slot], distance[place, slot] = rows["line_no"], rows["distance"]
+    new = np.ones(near.shape, bool)
+    new[:, 1:] = distance[:, 1:] != distance[:, :-1]
+    tied = np.maximum.accumulate(np.where(new, np.arange(near.shape[1]), 0), axis=1)
+    return PlaceBlock(at["pid"].to_numpy(), at["p_lat"].to_numpy(float), at["p_lon"].to_numpy(float), near, tied)
+
+
+def _degrees(block: PlaceBlock, place: np.ndarray, latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    north, east = block.latitude[place] - latitude, block.longitude[place] - longitude
+    return np.sqrt(north * north + east * east)
+
+
+def _candidates(block: PlaceBlock, line_no: np.ndarray, latitude: np.ndarray, longitude: np.ndarray,
+                k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of place and reading that hold the k nearest readings of every place; `line_no` is sorted."""
+    sites, first, counts = np.unique(line_no, return_index=True, return_counts=True)
+    site = np.minimum(np.searchsorted(sites, block.near), len(sites) - 1)
+    reported = np.where(sites[site] == block.near, counts[site], 0)
+    nearer = np.take_along_axis(np.cumsum(reported, axis=1) - reported, block.tied, axis=1)
+    settled = reported.sum(axis=1) >= min(k, len(line_no))
+    place, slot = np.nonzero((reported > 0) & (nearer < k) & settled[:, None])
+    times = reported[place, slot]
+    reading = np.repeat(first[site[place, slot]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    pairs = [(np.repeat(place, times), reading)]
+    rest = np.flatnonzero(~settled)
+    step = max(1, PAIRS_AT_ONCE // len(line_no))
+    for i in range(0, len(rest), step):
+        some = rest[i:i + step]
+        distance = _degrees(block, some[:, None], latitude, longitude)
+        last = np.partition(distance, min(k, len(line_no)) - 1, axis=1)[:, min(k, len(line_no)) - 1]
+        place, reading = np.nonzero(distance <= last[:, None])
+        pairs.append((some[place], reading))
+    return tuple(np.concatenate(x) for x in zip(*pairs))
+
+
+def _nearest_of_date(readings: pa.Table, block: PlaceBlock, k: int) -> pa.Table:
+    """The k nearest readings of one date for every place of a block."""
+    readings = readings.sort_by([("line_no", "ascending")])
+    latitude, longitude = (readings[name].to_numpy().astype(float) for name in ("latitude", "longitude"))
+    place, reading = _candidates(block, readings["line_no"].to_numpy(), latitude, longitude, k)
+    distance = _degrees(block, place, latitude[reading], longitude[reading])
+    # Position of each reading in the order of station id and value, nulls last.
+    turn = np.empty(len(readings), np.int64)
+    turn[pc.sort_indices(readings, [("station_id", "ascending"), ("value", "ascending")]).to_numpy()] = np.arange(len(readings))
+    order = np.lexsort((turn[reading], distance, place))
+    place, reading, distance = place[order], reading[order], distance[order]
+    rank = np.arange(len(place)) - np.searchsorted(place, place) + 1
+    kept = np.flatnonzero(rank <= k)
+    of_kept = readings.select(["date", "station_id", "value"]).take(pa.array(reading[kept]))
+    return pa.table({"pid": block.pid[place[kept]], "date": of_kept["date"], "rank": rank[kept].astype(np.int32),
+                     "station_id": of_kept["station_id"], "distance": distance[kept], "value": of_kept["value"]})
+
+
+def _for_dates(block: Broadcast, k: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda readings: _nearest_of_date(readings, block.value, k)
 
 
 def nearest_readings_per_day(places: DataFrame, positions: DataFrame, readings: DataFrame,
-                             k: int = 5, first_prefix: int = 16, growth: int = 4,
-                             exhaustive_below: int = 256) -> DataFrame:
+                             k: int = 5, listed: int = 32, block: int = PLACES_AT_ONCE) -> DataFrame:
     """For each place and date, the k readings of that date nearest by planar distance.
 
     places: city, latitude, longitude (distinct). positions: line_no, station_id,
     latitude, longitude. readings: station_id, date, value. Readings are ordered by
     distance, then station_id, then value (nulls last); repeated readings take
     separate ranks. Returns city, latitude, longitude, date, rank, station_id,
-    distance, value. With fewer than `exhaustive_below` reporting positions every
-    position is a candidate at once, which is cheaper than pruning so few.
+    distance, value.
+
+    `listed` nearest positions are looked up for each place. Places are copied to all tasks in
+    blocks of `block`; a task holds the readings of one date, a few for each station.
     """
-    # Used by every level below: materialized once instead of re-reading raw lines.
-    at = cut_lineage(readings_at_positions(readings, positions).select("line_no", "station_id", "date", "value"))
-    reporting = positions.join(at.select("line_no").distinct(), "line_no", "left_semi")
-    n_sites = reporting.count()
-    n_places = places.count()
-    pending = cut_lineage(at.groupBy("date").agg(F.count(F.lit(1)).alias("n_d")))
-    # Compact place ids (stable once materialized) keep the sorted rows narrow.
-    ids = cut_lineage(places.select(*PLACE_KEY).withColumn("pid", F.monotonically_increasing_id()))
-    pts = ids.select("pid", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    sites = reporting.select("line_no", F.col("station_id").alias("site_id"),
-                             F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
-    parts = []
-    m = n_sites if n_sites < exhaustive_below else first_prefix
-    while n_sites > 0 and n_places > 0:
-        final = m >= n_sites
-        prefix = k_nearest(pts, sites, None if final else m, point_key=["pid"], metric=PLANAR,
-                           tie_break=["site_id"], with_ties=True)
-        # Position order per place as one integer: ties on (distance, station id) share it.
-        prefix = prefix.withColumn("pos", F.dense_rank().over(
-            Window.partitionBy("pid").orderBy("distance", "site_id")))
-        prefix = bounded_side(prefix.select("pid", "line_no", "pos", "distance"))
-        todo = at.join(F.broadcast(pending.select("date")) if final else pending.select("date"),
-                       "date", "left_semi")
-        cand = prefix.join(todo, "line_no")
-        by_pair = Window.partitionBy("pid", "date")
-        ranked = cand.withColumn("rank", F.row_number().over(
-            by_pair.orderBy(F.col("pos"), F.asc_nulls_last("value"))))
-        if final:
-            # A plain rank filter becomes a WindowGroupLimit: each task keeps only the
-            # first k rows per (place, date) before the shuffle.
-            parts.append(ranked.where(F.col("rank") <= k))
-            break
-        ranked = ranked.withColumn("c", F.count(F.lit(1)).over(by_pair))
-        kept = ranked.where(F.col("rank") <= k)
-        settled = (
-            kept.where(F.col("rank") == 1).join(pending, "date")
-            .where(F.col("c") >= F.least(F.lit(k), F.col("n_d")))
-        )
-        done = cut_lineage(
-            settled.groupBy("date").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == n_places).select("date")
-        )
-        parts.append(kept.join(done, "date", "left_semi"))
-        pending = cut_lineage(pending.join(done, "date", "left_anti"))
-        if pending.isEmpty():
-            break
-        m *= growth
-    if not parts:
-        return places.sparkSession.createDataFrame(
-            [], "city string, latitude float, longitude float, date date, rank int, "
-                "station_id string, distance double, value float")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(bounded_side(ids), "pid").select(
-        *PLACE_KEY, "date", F.col("rank").cast("int").alias("rank"), "station_id", "distance", "value")
+    spark = places.sparkSession
+    at = cut_lineage(readings.select("station_id", "date", F.col("value").cast("float").alias("value")).join(
+        positions.select("line_no", "station_id", "latitude", "longitude"), "station_id"))
+    sites = positions.join(at.select("line_no").distinct(), "line_no", "left_semi").select(
+        "line_no", F.col("station_id").alias("site_id"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
+    numbered = cut_lineage(places.select(*PLACE_KEY).withColumn("id", F.monotonically_increasing_id()))
+    # Numbers without gaps, so that a range of them is a block of known size.
+    starts = Window.partitionBy(F.shiftright("id", 33)).orderBy("id")
+    sizes = {r["part"]: r["count"] for r in numbered.groupBy(F.shiftright("id", 33).alias("part")).count().collect()}
+    offsets, total = {}, 0
+    for part in sorted(sizes):
+        offsets[part], total = total, total + sizes[part]
+    if not total:
+        return spark.createDataFrame([], NEAREST_SCHEMA)
+    offset = F.element_at(F.create_map(*(F.lit(x).cast("long") for pair in offsets.items() for x in pair)), F.shiftright("id", 33))
+    ids = cut_lineage(numbered.withColumn("pid", F.row_number().over(starts) - 1 + offset).drop("id"))
+    points = ids.select("pid", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    nearest = cut_lineage(k_nearest(points, sites, listed, point_key=["pid"], metric=PLANAR, tie_break=["site_id"], with_ties=True)
+                          .select("pid", "line_no", "site_id", "distance"))
+    out = None
+    for low in range(0, total, block):
+        here = (F.col("pid") >= low) & (F.col("pid") < low + block)
+        found = at.groupBy("date").applyInArrow(
+            _for_dates(spark.sparkContext.broadcast(_place_block(points.where(here), nearest.where(here))), k),
+            "pid long, date date, rank int, station_id string, distance double, value float")
+        named = found.join(F.broadcast(ids.where(here)), "pid").select(*PLACE_KEY, "date", "rank", "station_id", "distance", "value")
+        out = named if out is None else out.unionByName(named)
+    return out
 
 
 def percent_rank_asc(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
