@@ -25,7 +25,6 @@ class Calibration(NamedTuple):
 
 def calibrate(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, rounds: int = 30) -> Calibration:
     """Fit a logistic curve by Newton steps. With one label only, or no rows, it gives about that label's share."""
-    features = features.reshape(len(labels), -1)
     center = features.mean(0) if len(labels) else np.zeros(features.shape[1])
     scale = features.std(0) + 1e-9 if len(labels) else np.ones(features.shape[1])
     x = np.hstack([np.ones((len(labels), 1)), (features - center) / scale])

@@ -8,11 +8,12 @@ difference means less the more a text repeats itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def _compressors(model: QualityModel) -> list[zstandard.ZstdCompressor]:
     return out
 
 
-def _features(texts: pd.Series, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+def _features(texts: Iterable[str | None], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     rows = []
     for text in texts:
         data = (text or "").encode()
@@ -83,20 +84,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Q
 
     rows = sample.where("not learn").select("text", "label").mapInPandas(of_batches, "features array<double>, label int").collect()
     if len({row["label"] for row in rows}) < 2:
-        features = np.vstack([_features(pd.Series([p.decode() for p in texts[k]]), _compressors(model)) for k in (0, 1)])
+        features = np.vstack([_features([piece.decode() for piece in texts[k]], _compressors(model)) for k in (0, 1)])
         return model._replace(calibration=calibrate(features, np.repeat([0, 1], [len(texts[0]), len(texts[1])])))
     return model._replace(calibration=calibrate(np.array([row["features"] for row in rows]), np.array([row["label"] for row in rows])))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """Probability, 0 to 1, that a text is good. A null text counts as an empty one."""
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = _compressors(model) if model.calibration else []
         for texts in batches:
             if model.calibration:
-                yield pd.Series(model.calibration.probability(_features(texts, compressors)))
+                yield pa.array(model.calibration.probability(_features((text.as_py() for text in texts), compressors)))
             else:
-                yield pd.Series(np.full(len(texts), float(bool(model.bad))))
+                yield pa.array(np.full(len(texts), float(bool(model.bad))))
 
     return score(text)

@@ -14,13 +14,12 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import TextSlice, find_words, text_slices, word_hashes
+from stationlake.llm.batches import find_words, text_slices, word_hashes
 from stationlake.llm.labelled import Calibration, calibrate, labelled_sample
 from stationlake.session import cut_lineage
 
@@ -107,27 +106,27 @@ def restore_word(word: str, spelling: np.ndarray) -> str:
     options = []
     for run in re.finditer(r"(.)\1*", word.lower(), re.S):
         char, length = run[1], run.end() - run.start()
-        letters = DISGUISES.get(char, char if char.isalpha() else "")
+        letters = DISGUISES.get(char, char)
         cost = DISGUISE_COST if char in DISGUISES else 0.0
-        if not letters:
-            continue
-        if length < 3:
+        if not char.isalpha() and char not in DISGUISES:
+            options.append([("", 0.0), (" ", 0.0)])
+        elif length < 3:
             options += [[(letter, cost) for letter in letters]] * length
         else:
             options.append([(letter * times, cost) for letter in letters for times in (1, 2)])
     paths = {(0, 0): (0.0, "")}
-    for choices in [*options, [("", 0.0)]]:
+    for choices in [*options, [(" ", 0.0)]]:
         reached: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
             for letters, cost in choices:
                 x, y, total = a, b, score + cost
-                for c in map(_class, letters or " "):
+                for c in map(_class, letters):
                     total += spelling[x, y, c]
                     x, y = y, c
                 if (x, y) not in reached or total > reached[x, y][0]:
                     reached[x, y] = total, text + letters
         paths = reached
-    return max(paths.values())[1]
+    return max(paths.values())[1][:-1]
 
 
 def restorer(spelling: np.ndarray):
@@ -158,16 +157,15 @@ def _suspects(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(bounds, np.flatnonzero(spots), "right") - 1)
 
 
-def plain_texts(texts: pa.Array, restore) -> pa.Array:
-    """Lower-cased texts with disguised words restored."""
-    texts = pc.utf8_lower(pc.fill_null(texts, ""))
-    out = []
+def plain_texts(texts: pa.Array, restore) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lower-cased texts with disguised words restored, as bytes and row bounds of a slice at a time."""
     for rows, data, bounds in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-        values = rows.column(0).to_pylist()
-        for k in _suspects(data, bounds).tolist():
+        suspects = _suspects(data, bounds).tolist()
+        values = pc.utf8_lower(pc.fill_null(rows.column(0), "")).to_pylist()
+        for k in suspects:
             values[k] = restore(values[k])
-        out += values
-    return pa.array(out, pa.large_string())
+        plain = [value.encode() for value in values]
+        yield np.frombuffer(b"".join(plain), np.uint8), np.concatenate(([0], np.cumsum([len(x) for x in plain])))
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,21 +174,17 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return word_hashes(data, words), np.repeat(np.arange(len(bounds) - 1), np.diff(words.first))
 
 
-def _slices(texts: pa.Array) -> Iterator[TextSlice]:
-    return text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])
-
-
-def _odds_features(texts: pa.Array, words: np.ndarray, odds: np.ndarray) -> np.ndarray:
+def _odds_features(texts: pa.Array, restore, words: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """For each text, the log of one plus the summed odds of the different lexicon words in it."""
     out = [np.empty(0)]
-    for rows, data, bounds in _slices(texts):
+    for data, bounds in plain_texts(texts, restore):
         hashes, row = _words(data, bounds)
-        total = np.zeros(len(rows))
+        total = np.zeros(len(bounds) - 1)
         if len(words):
             place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
             hits = np.flatnonzero(words[place] == hashes)
             pairs = np.unique(row[hits] * len(words) + place[hits])
-            total += np.bincount(pairs // len(words), odds[pairs % len(words)], len(rows))
+            total += np.bincount(pairs // len(words), odds[pairs % len(words)], len(total))
         out.append(np.log1p(total))
     return np.concatenate(out)[:, None]
 
@@ -211,12 +205,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
         for batch in batches:
             labels = batch.column("label").to_numpy()
             done = 0
-            for rows, data, bounds in _slices(plain_texts(batch.column("text"), restore)):
+            for data, bounds in plain_texts(batch.column("text"), restore):
                 words, row = _words(data, bounds)
-                before = np.concatenate(([0], words[:-1])).astype(np.uint64)
+                before = np.zeros_like(words)
+                before[1:] = words[:-1]
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(before.view(np.int64)), pa.array(labels[done + row])],
                                                  ["word", "before", "label"])
-                done += len(rows)
+                done += len(bounds) - 1
 
     seen = sample.where("learn").select("text", "label").mapInArrow(contexts, "word long, before long, label int").distinct()
     counts = cut_lineage(seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
@@ -230,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = restorer(spelling)
         for batch in batches:
-            values = _odds_features(plain_texts(batch.column("text"), restore), words, weights)[:, 0]
+            values = _odds_features(batch.column("text"), restore, words, weights)[:, 0]
             yield pa.RecordBatch.from_arrays([pa.array(values), batch.column("label")], ["feature", "label"])
 
     rows = sample.where("not learn").select("text", "label").mapInArrow(features, "feature double, label int").collect()
@@ -240,11 +235,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Probability, 0 to 1, that a text is toxic. A null text counts as an empty one."""
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restore = restorer(model.spelling)
         for texts in batches:
-            plain = plain_texts(pa.array(texts, pa.large_string(), from_pandas=True), restore)
-            yield pd.Series(model.calibration.probability(_odds_features(plain, model.words, model.odds)))
+            yield pa.array(model.calibration.probability(_odds_features(texts, restore, model.words, model.odds)))
 
     return score(text)
