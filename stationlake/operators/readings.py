@@ -47,16 +47,19 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def readings(lines: DataFrame, elements: list[str] | None = None,
-             keep_null_values: bool = False) -> DataFrame:
+             keep_null_values: bool = False, years: tuple[int, int] | None = None) -> DataFrame:
     """Readings of the latest downloads: station_id, date, element, value (FLOAT).
 
     Lines whose date or value does not parse are skipped; a null value is skipped too
     unless `keep_null_values`. Repeated lines each count. `elements` keeps only those
-    element codes, matched exactly; the filter reaches the Parquet scan.
+    element codes, matched exactly, and `years` only those calendar years, both included; both filters reach
+    the Parquet scan.
     """
     src = lines.select("source_file", "fetched_at", "date", "element", "data_value")
     if elements is not None:
         src = src.where(F.col("element").isin(list(elements)))
+    if years is not None:
+        src = src.where(F.col("date").between(f"{years[0]:04d}0101", f"{years[1]:04d}1231"))
     typed = typed_lines(latest_lines(src, lines))
     ok_value = F.col("value").isNotNull()
     if keep_null_values:

@@ -209,3 +209,57 @@ def approx_distinct_stations(readings: DataFrame, rsd: float = 0.01) -> DataFram
     return readings.groupBy("date", "element").agg(
         F.approx_count_distinct("station_id", rsd).alias("n_stations")
     )
+
+
+def monthly_normals(readings: DataFrame, start_year: int = 1961, end_year: int = 1990) -> DataFrame:
+    """Mean and spread per station and month of the year over a baseline period."""
+    value = F.col("value").cast("double")
+    return (
+        readings.where(year_span("date", start_year, end_year))
+        .groupBy("station_id", F.month("date").alias("month"), F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
+        .groupBy("station_id", "month")
+        .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_years"), F.sum("total").alias("total"), F.sum("squares").alias("squares"))
+        .select("station_id", "month", (F.col("total") / F.col("n_readings")).alias("mean_tmax"),
+                F.when(F.col("n_readings") > 1, F.sqrt(F.greatest(F.lit(0.0), (
+                    F.col("squares") - F.col("total") * F.col("total") / F.col("n_readings")) / (F.col("n_readings") - 1))))
+                .alias("sd_tmax"), "n_readings", "n_years")
+    )
+
+
+def monthly_anomalies(readings: DataFrame, start_year: int = 1961, end_year: int = 1990) -> DataFrame:
+    """How far each month of each year was from normal, averaged over stations that count once each.
+
+    A station's normal is the mean of its values in that month of the year over the baseline period.
+    Readings are summed per station and month first; the window holds one row for each year.
+    """
+    monthly = readings.groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum(F.col("value").cast("double")).alias("total"), F.count(F.lit(1)).alias("n"))
+    over_years = Window.partitionBy("station_id", "month")
+    in_baseline = F.col("year").between(start_year, end_year)
+    normal = F.sum(F.when(in_baseline, F.col("total"))).over(over_years) / F.sum(F.when(in_baseline, F.col("n"))).over(over_years)
+    return (
+        monthly.select("year", "month", (F.col("total") / F.col("n") - normal).alias("difference"))
+        .where(F.col("difference").isNotNull())
+        .groupBy("year", "month").agg(F.avg("difference").alias("anomaly"), F.count(F.lit(1)).alias("n_stations"))
+    )
+
+
+def temperature_spells(readings: DataFrame, hot_from: float = 300, ice_below: float = 0, min_days: int = 3) -> DataFrame:
+    """Runs of at least `min_days` consecutive hot or ice days per station.
+
+    A day counts by its largest value. Days of one run share the difference between date and position.
+    """
+    days = readings.groupBy("station_id", "date").agg(F.max("value").alias("value"))
+    kind = F.when(F.col("value") >= hot_from, "hot").when(F.col("value") < ice_below, "ice")
+    position = F.row_number().over(Window.partitionBy("station_id", "kind").orderBy("date"))
+    return (
+        days.withColumn("kind", kind).where(F.col("kind").isNotNull())
+        .withColumn("run", F.date_sub("date", position))
+        .groupBy("station_id", "kind", "run")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_days"),
+             F.max("value").alias("highest"), F.min("value").alias("lowest"))
+        .where(F.col("n_days") >= min_days)
+        .select("station_id", "kind", "first_date", "last_date", "n_days",
+                F.when(F.col("kind") == "hot", F.col("highest")).otherwise(F.col("lowest")).alias("peak_value"))
+    )

@@ -40,13 +40,13 @@ FROM fetch_log GROUP BY 1, 2
 """
 
 
-def prune_unreadable_stations(spark: SparkSession, input_dir: str) -> DataFrame:
+def unreadable_stations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Home-country stations whose latest download is missing or unusable, with the reason."""
     reg = tables.station_registry(spark, input_dir)
     return downloads.unreadable_stations(registry.home_station_ids(reg), tables.fetch_log(spark, input_dir))
 
 
-PRUNE_UNREADABLE_STATIONS_SQL = f"""
+UNREADABLE_STATIONS_SQL = f"""
 WITH ids AS (
   SELECT DISTINCT {REGISTRY_ID_SQL} AS station_id FROM station_registry
 ), gm AS (SELECT station_id FROM ids WHERE starts_with(station_id, 'GM')),

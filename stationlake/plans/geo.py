@@ -145,8 +145,8 @@ def _stations_with_city(spark, input_dir, swap_axes=False) -> DataFrame:
     return proximity.nearest_city(st, rows, swap_axes=swap_axes)
 
 
-def assign_station_city(spark: SparkSession, input_dir: str, table: str = "stations_with_city") -> DataFrame:
-    """Every home-country station row with its nearest city by great-circle distance, published."""
+def assign_station_city(spark: SparkSession, input_dir: str, table: str = "stations") -> DataFrame:
+    """Store the stations table with each station's nearest city by great-circle distance."""
     out = _stations_with_city(spark, input_dir).select("id", "latitude", "longitude", "elevation", "name", "city")
     path = table_path(spark, input_dir, table)
     publish(out, path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import cities, maintenance, observations, registry
+from stationlake.plans import checks, observation_table
 from stationlake.plans.checks import FAILURE_REASON_SQL, NUMBER_RE, REGISTRY_ID_SQL
 from stationlake.session import cut_lineage, table_path
 from stationlake.sinks.tables import publish, read_published
@@ -105,23 +106,16 @@ def classified_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def publish_observation_load(spark: SparkSession, input_dir: str, table: str = "observation_load") -> str:
-    """Publish loaded rows and quarantined lines together, partitioned by outcome.
-
-    One pass over the lines yields both; readers of either side prune to its partition.
-    """
-    classified = classified_frame(spark, input_dir).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-    )
-    path = table_path(spark, input_dir, table)
-    publish(classified, path, partition_by=["outcome"])
-    return path
-
-
 def load_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the sound latest downloads of registered stations into the observations table."""
-    path = publish_observation_load(spark, input_dir)
-    return observations.observations_of(read_published(spark, path).where(F.col("outcome") == "loaded"))
+    return observation_table.stored_observations(spark, observation_table.load(spark, input_dir))
+
+
+def prune_unreadable_stations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove stations without a readable latest download from the stored stations and observations; return them."""
+    listed = cut_lineage(checks.unreadable_stations(spark, input_dir))
+    observation_table.remove_stations(spark, input_dir, listed)
+    return listed
 
 
 def observation_line_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -179,7 +173,8 @@ def split_by_element(spark: SparkSession, input_dir: str, elements=("TMAX", "TMI
     """Publish one daily table per element, as partitions `element=<code>` of one table."""
     path = table_path(spark, input_dir, table)
     publish(element_frame(spark, input_dir, elements), path, partition_by=["element"])
-    return read_published(spark, path).select("element", "station_id", "date", "value")
+    return read_published(spark, path, schema="element string, station_id string, date date, value float").select(
+        "element", "station_id", "date", "value")
 
 
 SPLIT_BY_ELEMENT_SQL = CLASSIFIED_SQL + """

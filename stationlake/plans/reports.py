@@ -2,33 +2,22 @@
 
 * monthly_report / monthly_report_document: nested monthly TMAX means per station.
 * daily_median_table: a stored daily median that recomputes only changed dates.
-* refresh_observations: applies downloads as they arrive; a station's rows are
-  replaced by its latest sound download or removed by an unsound one.
-* restart_observation_load: the observation load in resumable chunks.
 * run_named_query: one registry of named analytic and maintenance queries.
 * monthly_refresh_run: the scheduled run from raw inputs to both reports.
 """
 
 from __future__ import annotations
 
-import hashlib
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import observations
-from stationlake.operators.downloads import failure_reason
 from stationlake.operators.joins import bounded_side
 from stationlake.operators.readings import year_span
-from stationlake.operators.registry import home_station_ids
 from stationlake.plans import geo, loads, timeseries
 from stationlake.plans.loads import CLASSIFIED_SQL
 from stationlake.session import cut_lineage, table_path
 from stationlake.sinks.files import publish_json_lines, publish_single_text, read_json_lines
-from stationlake.sinks.tables import commit, current_version, publish, read_published
-from stationlake.sources import tables
+from stationlake.sinks.tables import current_version, publish, read_published
 
 MONTHLY_REPORT_SCHEMA = "station_id string, max_avg map<string,double>"
 
@@ -146,152 +135,6 @@ FROM observations WHERE element = 'TMAX' AND data_value IS NOT NULL GROUP BY dat
 """
 
 
-# ---------------------------------------------------------------- refresh and restart
-
-
-def apply_downloads(spark: SparkSession, path: str, attempts: DataFrame, lines: DataFrame,
-                    registry_lines: DataFrame, force: bool = False) -> None:
-    """Apply a batch of download attempts to the stored observation load at `path`.
-
-    For each file whose latest attempt in the batch is newer than the one already
-    applied, the file's station rows (loaded and quarantined) are replaced by that
-    download's lines when it is sound and registered, and removed otherwise. Files
-    not in the batch keep their rows; applying the same batch again changes nothing.
-    With `force`, the batch's files are re-applied even when already applied (their
-    lines may have arrived after the attempt was first seen).
-    """
-    folder = current_version(spark, path)
-    latest = attempts.groupBy("file_name").agg(
-        F.max_by(F.struct("fetched_at", failure_reason().alias("reason")), "fetched_at").alias("a")
-    ).select("file_name", "a.fetched_at", "a.reason")
-    if folder is not None:
-        applied = spark.read.parquet(f"{folder}/_applied")
-        newer = latest.join(applied.withColumnRenamed("fetched_at", "applied_at"), "file_name", "left").where(
-            F.lit(force) | F.col("applied_at").isNull() | (F.col("fetched_at") > F.col("applied_at")))
-        newer = cut_lineage(newer.drop("applied_at"))
-        if newer.isEmpty():
-            return
-        all_applied = applied.join(newer.select("file_name"), "file_name", "left_anti").unionByName(
-            newer.select("file_name", "fetched_at"))
-    else:
-        newer = cut_lineage(latest)
-        all_applied = newer.select("file_name", "fetched_at")
-    sound = newer.where(F.col("reason").isNull()).select(
-        F.regexp_replace("file_name", r"\.csv\.gz$", "").alias("station_id"),
-        F.col("file_name").alias("source_file"), "fetched_at")
-    loadable = sound.join(home_station_ids(registry_lines), "station_id", "left_semi")
-    fresh = observations.classified_lines(lines, loadable)
-    rows_schema = fresh.withColumn("outcome", F.lit("loaded")).schema
-    touched = newer.select(F.regexp_replace("file_name", r"\.csv\.gz$", "").alias("station_id"))
-    if folder is not None:
-        old = _stored_rows(spark, folder, rows_schema).join(bounded_side(touched), "station_id", "left_anti")
-        rows = old.unionByName(fresh.withColumn(
-            "outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")))
-    else:
-        rows = fresh.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
-    publish_two(spark, path, rows, all_applied)
-
-
-def publish_two(spark: SparkSession, path: str, rows: DataFrame, applied: DataFrame) -> str:
-    """Write the stored rows and the applied-download list as one version, then commit it."""
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/{version}/rows")
-    applied.write.mode("errorifexists").parquet(f"{path}/{version}/_applied")
-    commit(spark, path, version)
-    return version
-
-
-def _stored_rows(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Stored classified rows of a version (an empty version has no data files)."""
-    return spark.read.schema(schema).parquet(f"{folder}/rows").select(*schema.fieldNames())
-
-
-ROWS_SCHEMA = (
-    "station_id string, id string, date date, element string, value float, source_file string, "
-    "fetched_at timestamp_ntz, raw_date string, raw_data_value string, reason string, outcome string"
-)
-
-
-def stored_observations(spark: SparkSession, path: str) -> DataFrame:
-    """The loaded rows of the current version of a maintained observation table."""
-    from pyspark.sql.types import StructType
-    folder = current_version(spark, path)
-    rows = _stored_rows(spark, folder, StructType.fromDDL(ROWS_SCHEMA)).where(F.col("outcome") == "loaded")
-    return observations.observations_of(rows)
-
-
-def refresh_observations(spark: SparkSession, input_dir: str, batches: int = 3,
-                         table: str = "observations_refreshed") -> DataFrame:
-    """Apply the download log in `batches` slices of fetched_at, then all of it once more.
-
-    Each slice replaces the rows of the stations delivered in it; the final table
-    equals a single load of all inputs, and reapplying the last slice changes nothing.
-    """
-    path = table_path(spark, input_dir, table, f"run-{_input_key(spark, input_dir)}")
-    log = tables.fetch_log(spark, input_dir)
-    lines = tables.observation_lines(spark, input_dir)
-    reg = tables.station_registry(spark, input_dir)
-    timed = log.withColumn("_t", F.unix_micros(F.col("fetched_at").cast("timestamp")))
-    cuts = timed.approxQuantile("_t", [i / batches for i in range(1, batches)], 0.0) if batches > 1 else []
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = timed
-        if lo is not None:
-            part = part.where(F.col("_t") > lo)
-        if hi is not None:
-            part = part.where(F.col("_t") <= hi)
-        apply_downloads(spark, path, part.drop("_t"), lines, reg)
-    apply_downloads(spark, path, log, lines, reg)
-    return stored_observations(spark, path)
-
-
-def _input_key(spark: SparkSession, input_dir: str) -> str:
-    """A short key of the raw inputs' identity: download log contents."""
-    row = tables.fetch_log(spark, input_dir).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("fetch_id", "file_name", "fetched_at").bitwiseAND(F.lit(0xFFFFFFFF))).alias("h")).first()
-    return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:12]
-
-
-def restart_observation_load(spark: SparkSession, input_dir: str, chunks: int = 4,
-                             table: str = "observation_load_resumable") -> DataFrame:
-    """The observation load in resumable chunks of files.
-
-    Loadable downloads are split by a hash of their file into `chunks` groups; each
-    group is written and then marked done. A restart over the same inputs skips the
-    groups already marked and rewrites any partly written one; only when all are done
-    is the staged folder committed as the table, so readers never see partial output.
-    """
-    path = table_path(spark, input_dir, table)
-    stage_name = f"stage-{_input_key(spark, input_dir)}"
-    stage = f"{path}/{stage_name}"
-    log = tables.fetch_log(spark, input_dir)
-    reg = tables.station_registry(spark, input_dir)
-    lines = tables.observation_lines(spark, input_dir)
-    loadable = cut_lineage(observations.loadable_downloads(log, reg).withColumn(
-        "chunk", F.pmod(F.xxhash64("source_file"), F.lit(chunks))))
-    done = _done_chunks(spark, stage)
-    for i in range(chunks):
-        if i in done:
-            continue
-        part = observations.classified_lines(lines, loadable.where(F.col("chunk") == i).drop("chunk"))
-        part = part.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
-        part.write.mode("overwrite").partitionBy("outcome").parquet(f"{stage}/chunk={i}")
-        spark.createDataFrame([(i,)], "chunk int").write.mode("append").json(f"{stage}/_done")
-    if current_version(spark, path) != stage:
-        commit(spark, path, stage_name)
-    rows = spark.read.parquet(stage).where(F.col("outcome") == "loaded")
-    return observations.observations_of(rows)
-
-
-def _done_chunks(spark: SparkSession, stage: str) -> set[int]:
-    try:
-        return {r["chunk"] for r in spark.read.schema("chunk int").json(f"{stage}/_done").collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
-        raise
-
-
 # ---------------------------------------------------------------- named queries and the scheduled run
 
 NAMED_QUERIES = {

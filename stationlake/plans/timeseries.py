@@ -37,14 +37,14 @@ WITH latest AS (
 """
 
 
-def _readings(spark: SparkSession, input_dir: str, elements=None, keep_null_values=False):
-    return readings(tables.observation_lines(spark, input_dir), elements, keep_null_values)
+def _readings(spark: SparkSession, input_dir: str, elements=None, keep_null_values=False, years=None):
+    return readings(tables.observation_lines(spark, input_dir), elements, keep_null_values, years)
 
 
 def monthly_mean(spark: SparkSession, input_dir: str, start_year: int = 1990,
                  end_year: int = 2000, element: str = "TMAX") -> DataFrame:
     """Mean daily maximum per station and month of the year over a span of years."""
-    return series.monthly_mean(_readings(spark, input_dir, [element]), start_year, end_year)
+    return series.monthly_mean(_readings(spark, input_dir, [element], years=(start_year, end_year)), start_year, end_year)
 
 
 MONTHLY_MEAN_SQL = READINGS_SQL + """
@@ -77,7 +77,7 @@ FROM readings WHERE element = 'TMAX' GROUP BY 1, 2
 def monthly_range(spark: SparkSession, input_dir: str, start_year: int = 1990,
                   end_year: int = 2000) -> DataFrame:
     """Highest minus lowest daily maximum per station and month of the year."""
-    return series.monthly_range(_readings(spark, input_dir, ["TMAX"]), start_year, end_year)
+    return series.monthly_range(_readings(spark, input_dir, ["TMAX"], years=(start_year, end_year)), start_year, end_year)
 
 
 MONTHLY_RANGE_SQL = READINGS_SQL + """
@@ -107,7 +107,7 @@ FROM readings_with_nulls WHERE element = 'TMAX' AND year(date) BETWEEN 1990 AND
 def classify_anomalies(spark: SparkSession, input_dir: str, start_year: int = 1990,
                        end_year: int = 2000) -> DataFrame:
     """Label daily maxima of the span against the span's own extreme TMAX and TMIN."""
-    r = _readings(spark, input_dir, ["TMAX", "TMIN"], keep_null_values=True)
+    r = _readings(spark, input_dir, ["TMAX", "TMIN"], keep_null_values=True, years=(start_year, end_year))
     return series.classify_against_extremes(r, (start_year, end_year), (start_year, end_year))
 
 
@@ -144,7 +144,7 @@ CLASSIFY_ANOMALIES_BASELINE_SQL = _anomaly_sql(1961, 1990, 1991, 2024)
 def running_mean(spark: SparkSession, input_dir: str, start_year: int = 1990,
                  end_year: int = 2000) -> DataFrame:
     """Cumulative mean of each station's daily maxima through the span, per reading."""
-    return series.running_mean(_readings(spark, input_dir, ["TMAX"]), start_year, end_year)
+    return series.running_mean(_readings(spark, input_dir, ["TMAX"], years=(start_year, end_year)), start_year, end_year)
 
 
 RUNNING_MEAN_SQL = READINGS_SQL + """
@@ -254,9 +254,63 @@ def approx_daily_median(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_monthly_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of TMAX per station and month, 1990-2000."""
-    return series.approx_monthly_quantiles(_readings(spark, input_dir, ["TMAX"]))
+    return series.approx_monthly_quantiles(_readings(spark, input_dir, ["TMAX"], years=(1990, 2000)))
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate number of distinct stations reporting each element on each date."""
     return series.approx_distinct_stations(_readings(spark, input_dir))
+
+
+def station_monthly_normals(spark: SparkSession, input_dir: str, start_year: int = 1961, end_year: int = 1990) -> DataFrame:
+    """Climate normals: mean and spread of daily maxima per station and month over a baseline period."""
+    return series.monthly_normals(_readings(spark, input_dir, ["TMAX"], years=(start_year, end_year)), start_year, end_year)
+
+
+STATION_MONTHLY_NORMALS_SQL = READINGS_SQL + """
+SELECT station_id, CAST(month(date) AS INTEGER) AS month, avg(CAST(value AS DOUBLE)) AS mean_tmax,
+       stddev_samp(CAST(value AS DOUBLE)) AS sd_tmax, count(*) AS n_readings, count(DISTINCT year(date)) AS n_years
+FROM readings WHERE element = 'TMAX' AND year(date) BETWEEN 1961 AND 1990 GROUP BY 1, 2
+"""
+
+
+def national_temperature_anomalies(spark: SparkSession, input_dir: str, start_year: int = 1961, end_year: int = 1990) -> DataFrame:
+    """How much warmer or colder than normal each month was, averaged over all stations."""
+    return series.monthly_anomalies(_readings(spark, input_dir, ["TMAX"]), start_year, end_year)
+
+
+NATIONAL_TEMPERATURE_ANOMALIES_SQL = READINGS_SQL + """
+, tmax AS (
+  SELECT station_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(value AS DOUBLE) AS value
+  FROM readings WHERE element = 'TMAX'
+), normals AS (
+  SELECT station_id, month, avg(value) AS normal FROM tmax WHERE year BETWEEN 1961 AND 1990 GROUP BY 1, 2
+), means AS (
+  SELECT station_id, year, month, avg(value) AS mean FROM tmax GROUP BY 1, 2, 3
+)
+SELECT year, month, avg(mean - normal) AS anomaly, count(*) AS n_stations
+FROM means JOIN normals USING (station_id, month) GROUP BY 1, 2
+"""
+
+
+def temperature_spells(spark: SparkSession, input_dir: str, hot_from: float = 300, ice_below: float = 0,
+                       min_days: int = 3) -> DataFrame:
+    """Heat waves and frost spells of every station."""
+    return series.temperature_spells(_readings(spark, input_dir, ["TMAX"]), hot_from, ice_below, min_days)
+
+
+TEMPERATURE_SPELLS_SQL = READINGS_SQL + """
+, days AS (
+  SELECT station_id, date, max(value) AS value FROM readings WHERE element = 'TMAX' GROUP BY 1, 2
+), kinds AS (
+  SELECT *, CASE WHEN value >= 300 THEN 'hot' WHEN value < 0 THEN 'ice' ELSE 'other' END AS kind FROM days
+), begins AS (
+  SELECT *, CASE WHEN lag(date) OVER w = date - 1 AND lag(kind) OVER w = kind THEN 0 ELSE 1 END AS new_run
+  FROM kinds WINDOW w AS (PARTITION BY station_id ORDER BY date)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY station_id ORDER BY date) AS run FROM begins
+)
+SELECT station_id, kind, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days,
+       CASE WHEN kind = 'hot' THEN max(value) ELSE min(value) END AS peak_value
+FROM runs WHERE kind <> 'other' GROUP BY station_id, kind, run HAVING count(*) >= 3
+"""

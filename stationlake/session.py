@@ -8,6 +8,7 @@ folder is taken only for a local-mode session that names neither.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -62,19 +63,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of the tables the jobs publish."""
-    root = spark.conf.get(WAREHOUSE_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/")
+    return (spark.conf.get(WAREHOUSE_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def table_path(spark: SparkSession, input_dir: str, *parts: str) -> str:
-    """Location of a published table for one input folder, e.g. `<warehouse>/sf1/stations`.
+    """Location of a published table for one input folder, e.g. `<warehouse>/stationlake/raw-1f0c52ab9d/stations`.
 
-    The input folder's base name keeps runs over different inputs apart.
+    The folder's base name is there for people; a key of its full URI keeps inputs apart.
     """
-    tag = os.path.basename(os.path.normpath(input_dir)) or "input"
-    return "/".join([warehouse_dir(spark), "stationlake", tag, *parts])
+    uri = input_dir.rstrip("/")
+    if ":" not in uri.split("/")[0]:
+        uri = os.path.abspath(uri)
+    key = hashlib.sha1(uri.encode()).hexdigest()[:10]
+    return "/".join([warehouse_dir(spark), "stationlake", f"{uri.rsplit('/', 1)[-1]}-{key}", *parts])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -19,10 +19,15 @@ COMMITS = "_commits"
 COMMIT_SCHEMA = "version string, format string, committed_ms long"
 
 
+def new_version() -> str:
+    """Name of a version folder that nobody else uses."""
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
             fmt: str = "parquet", options: dict | None = None) -> str:
     """Write `df` as a new version of the table at `path` and commit it; return the version folder."""
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     target = f"{path}/{version}"
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():

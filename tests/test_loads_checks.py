@@ -12,7 +12,7 @@ from conftest import assert_same_rows, duck_for
 
 CASES = [
     (checks.fetch_outcome_summary, checks.FETCH_OUTCOME_SUMMARY_SQL),
-    (checks.prune_unreadable_stations, checks.PRUNE_UNREADABLE_STATIONS_SQL),
+    (loads.prune_unreadable_stations, checks.UNREADABLE_STATIONS_SQL),
     (checks.station_manifest, checks.STATION_MANIFEST_SQL),
     (checks.duplicate_station_ids, checks.DUPLICATE_STATION_IDS_SQL),
     (checks.orphan_observation_files, checks.ORPHAN_OBSERVATION_FILES_SQL),

@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stationlake.plans import geo, loads, reports, timeseries
+from stationlake.plans import geo, loads, observation_table, reports, timeseries
+from stationlake.session import table_path
+from stationlake.sinks.parts import add_part
+from stationlake.sinks.tables import current_version, read_published
 from stationlake.streaming import jobs as streams
 
 from conftest import assert_same_rows, duck_for
@@ -49,10 +52,67 @@ def test_daily_median_table_matches_and_rerun_is_stable(spark, request, which):
     assert_same_rows(again, duck_for(d), reports.DAILY_MEDIAN_TABLE_SQL)
 
 
-@pytest.mark.parametrize("job", [reports.refresh_observations, reports.restart_observation_load],
-                         ids=["refresh", "restart"])
-def test_maintained_loads_equal_one_load(spark, sf_small, job):
-    assert_same_rows(job(spark, sf_small), duck_for(sf_small), loads.LOAD_OBSERVATIONS_SQL)
+def _links(source, folder, names):
+    """Folder with links to some tables of another."""
+    folder.mkdir()
+    for name in names:
+        os.symlink(os.path.join(source, f"{name}.parquet"), folder / f"{name}.parquet")
+    return folder
+
+
+def test_refresh_takes_new_downloads_only(spark, sf_small, tmp_path):
+    folder = _links(sf_small, tmp_path / "raw", ["observation_lines", "station_registry"])
+    log = pq.read_table(os.path.join(sf_small, "fetch_log.parquet"))
+    for cut in (0.5, 0.9, 1.0, 1.0):
+        until = sorted(log.column("fetched_at").to_pylist())[int((log.num_rows - 1) * cut)]
+        pq.write_table(log.filter(pc.less_equal(log.column("fetched_at"), until)), folder / "fetch_log.parquet")
+        got = observation_table.refresh_observations(spark, str(folder))
+        assert_same_rows(got, duck_for(str(folder)), loads.LOAD_OBSERVATIONS_SQL)
+    path = table_path(spark, str(folder), observation_table.TABLE)
+    before = current_version(spark, path)
+    observation_table.refresh_observations(spark, str(folder))
+    assert current_version(spark, path) == before
+    rejects = observation_table.stored_rows(spark, path).where("outcome = 'rejected'")
+    assert rejects.count() == loads.observation_line_rejects(spark, sf_small).count() > 0
+
+
+def test_stopped_load_goes_on(spark, sf_small, tmp_path, monkeypatch):
+    folder = str(_links(sf_small, tmp_path / "raw", ["observation_lines", "station_registry", "fetch_log"]))
+    written = []
+
+    def stops_after_two(df, path, part):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        written.append(part)
+        add_part(df, path, part)
+
+    monkeypatch.setattr(observation_table, "add_part", stops_after_two)
+    with pytest.raises(RuntimeError):
+        observation_table.restart_observation_load(spark, folder)
+    assert current_version(spark, table_path(spark, folder, observation_table.TABLE)) is None
+    monkeypatch.setattr(observation_table, "add_part", lambda df, path, part: (written.append(part), add_part(df, path, part)))
+    for chunks in (4, 2, 4):
+        got = observation_table.restart_observation_load(spark, folder, chunks)
+        assert_same_rows(got, duck_for(folder), loads.LOAD_OBSERVATIONS_SQL)
+    assert written == ["0", "1", "2", "3", "0", "1"]
+
+
+def test_unreadable_stations_leave_the_stored_tables(spark, sf_small, tmp_path):
+    folder = _links(sf_small, tmp_path / "raw", ["observation_lines", "station_registry", "city_list"])
+    log = pq.read_table(os.path.join(sf_small, "fetch_log.parquet"))
+    pq.write_table(log, folder / "fetch_log.parquet")
+    loads.load_stations(spark, str(folder))
+    loads.load_observations(spark, str(folder))
+    with_city = geo.assign_station_city(spark, str(folder))
+    assert with_city.columns[-1] == "city"
+    lost = loads.load_observations(spark, str(folder)).first()["station_id"]
+    pq.write_table(log.filter(pc.not_equal(log.column("station_id"), lost)), folder / "fetch_log.parquet")
+    for _ in range(2):
+        listed = {row["station_id"] for row in loads.prune_unreadable_stations(spark, str(folder)).collect()}
+        stations = {row["id"] for row in read_published(spark, table_path(spark, str(folder), "stations")).collect()}
+        loaded = {row["station_id"] for row in observation_table.stored_observations(
+            spark, table_path(spark, str(folder), observation_table.TABLE)).select("station_id").distinct().collect()}
+        assert lost in listed and stations and loaded and not listed & (stations | loaded)
 
 
 def test_named_query_registry(spark, sf_small):
@@ -89,30 +149,37 @@ def arriving(tmp_path_factory, sf_small):
     return str(folder)
 
 
-def test_stream_monthly_mean_equals_batch(spark, sf_small, arriving):
-    got = streams.stream_monthly_mean(spark, arriving)
-    assert_same_rows(got, duck_for(sf_small), timeseries.MONTHLY_MEAN_SQL)
-    again = streams.stream_monthly_mean(spark, arriving)
-    assert_same_rows(again, duck_for(sf_small), timeseries.MONTHLY_MEAN_SQL)
-
-
-def test_stream_daily_median_equals_batch(spark, sf_small, arriving):
-    assert_same_rows(streams.stream_daily_median(spark, arriving), duck_for(sf_small), timeseries.DAILY_MEDIAN_SQL)
-
-
-def test_stream_latest_reading(spark, sf_small, arriving):
-    assert_same_rows(streams.stream_latest_reading(spark, arriving), duck_for(sf_small),
-                     streams.STREAM_LATEST_READING_SQL)
-
-
-def test_stream_fetch_failures(spark, sf_small, arriving):
-    assert_same_rows(streams.stream_fetch_failures(spark, arriving), duck_for(sf_small),
-                     streams.STREAM_FETCH_FAILURES_SQL)
-
-
-def test_stream_ingest_equals_load(spark, sf_small, arriving):
-    assert_same_rows(streams.stream_observation_ingest(spark, arriving), duck_for(sf_small),
-                     loads.LOAD_OBSERVATIONS_SQL)
+STREAMS = [
+    (streams.stream_monthly_mean, timeseries.MONTHLY_MEAN_SQL),
+    (streams.stream_daily_median, timeseries.DAILY_MEDIAN_SQL),
+    (streams.stream_latest_reading, streams.STREAM_LATEST_READING_SQL),
+    (streams.stream_fetch_failures, streams.STREAM_FETCH_FAILURES_SQL),
+    (streams.stream_observation_ingest, loads.LOAD_OBSERVATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAMS, ids=[job.__name__ for job, _ in STREAMS])
+def test_streams_go_on_after_a_restart(spark, sf_small, arriving, tmp_path, job, sql):
+    """Half of the files, a new checkpoint folder as in a new session, then the others and another batch size."""
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    names = sorted(os.listdir(arriving))
+    late = [name for name in names if name.endswith(("_2.parquet", "_3.parquet"))]
+    for name in names:
+        if name not in late:
+            os.symlink(os.path.join(arriving, name), folder / name)
+    job(spark, str(folder), max_files=1)
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    for name in late:
+        os.symlink(os.path.join(arriving, name), folder / name)
+    for _ in range(2):
+        assert_same_rows(job(spark, str(folder), max_files=10), duck_for(sf_small), sql)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_tiny, tmp_path):
+    folder = str(tmp_path / "raw")
+    spark.read.parquet(f"{sf_tiny}/observation_lines.parquet").repartition(3).write.parquet(f"{folder}/observation_lines.parquet")
+    assert_same_rows(streams.stream_monthly_mean(spark, folder), duck_for(sf_tiny), timeseries.MONTHLY_MEAN_SQL)
 
 
 def _inside(px, py, rings):

@@ -25,6 +25,9 @@ CASES = [
     (ts.station_coverage_by_year, ts.STATION_COVERAGE_BY_YEAR_SQL),
     (ts.station_period_of_record, ts.STATION_PERIOD_OF_RECORD_SQL),
     (ts.monthly_precip_total, ts.MONTHLY_PRECIP_TOTAL_SQL),
+    (ts.station_monthly_normals, ts.STATION_MONTHLY_NORMALS_SQL),
+    (ts.national_temperature_anomalies, ts.NATIONAL_TEMPERATURE_ANOMALIES_SQL),
+    (ts.temperature_spells, ts.TEMPERATURE_SPELLS_SQL),
 ]
 
 
