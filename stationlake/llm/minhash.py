@@ -7,17 +7,20 @@ probability equal to the Jaccard similarity of the shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.llm.batches import LOWER, NOT_SPACE, find_words, mixed, run_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 LANES = 64
+#: A band is four lanes. Texts alike to 0.8 share one of 16 bands in all but 2 of 10,000 cases.
+BANDS = LANES // 4
 MULTIPLIERS = mixed(np.arange(1, LANES + 1, dtype=np.uint64)) | np.uint64(1)
 ADDENDS = mixed(np.arange(1001, LANES + 1001, dtype=np.uint64))
 
@@ -79,3 +82,54 @@ def add_fingerprints(frame: DataFrame, columns: dict[str, str], alike: dict[str,
             yield pa.RecordBatch.from_arrays(out, schema.names)
 
     return frame.mapInArrow(of_batches, schema)
+
+
+def band_keys(data: np.ndarray, bounds: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each band of each row's signature, and the bounds of each row's keys; none for a row without words."""
+    found = signatures(data, bounds, shingle_words)
+    filled = (found != 0xFFFF).any(axis=1)
+    keys = mixed(found[filled].view(np.uint64) + ADDENDS[:BANDS])
+    return keys.ravel(), np.concatenate(([0], np.cumsum(filled * BANDS)))
+
+
+def different_shingles(data: np.ndarray, bounds: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each row's different shingles, and their bounds."""
+    hashes, first = shingle_hashes(data, bounds, shingle_words)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    return hashes[new], np.concatenate(([0], np.cumsum(np.bincount(row[new], minlength=len(bounds) - 1))))
+
+
+def _numbers_of_texts(docs: DataFrame, names: tuple[str, str], numbers: Callable, shingle_words: int) -> DataFrame:
+    """The id of each text and the list of numbers that a function finds in it, under the given names."""
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_slices(batches):
+            values, first = numbers(data, bounds, shingle_words)
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), lists], list(names))
+
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        of_batches, f"{names[0]} long, {names[1]} array<long>")
+
+
+def find_similar(queries: DataFrame, docs: DataFrame, least: float = 0.8, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """For each text of `queries`, the texts of `docs` that are nearly the same.
+
+    Both need doc_id and text; other columns are ignored. Texts that share a band of their signatures are candidates;
+    the Jaccard similarity of their shingle sets is then computed exactly. Returns query_id, doc_id and similarity, from
+    `least` to 1, once for each pair; a text is not its own match. Rows without doc_id and texts without words match nothing.
+    If a doc_id repeats, its most similar text counts.
+
+    The work grows with the matches of the queries, so `queries` should be a chosen set, not a whole corpus.
+    """
+    asked = _numbers_of_texts(queries, ("query_id", "keys"), band_keys, shingle_words).select("query_id", F.explode("keys").alias("key"))
+    held = _numbers_of_texts(docs, ("doc_id", "keys"), band_keys, shingle_words).select("doc_id", F.explode("keys").alias("key"))
+    pairs = asked.join(held, "key").where("query_id != doc_id").select("query_id", "doc_id").distinct()
+    verified = (pairs.join(_numbers_of_texts(docs, ("doc_id", "shingles"), different_shingles, shingle_words), "doc_id")
+                .join(_numbers_of_texts(queries, ("query_id", "asked"), different_shingles, shingle_words), "query_id")
+                .withColumn("shared", F.size(F.array_intersect("asked", "shingles"))))
+    similarity = F.col("shared") / (F.size("asked") + F.size("shingles") - F.col("shared"))
+    return verified.groupBy("query_id", "doc_id").agg(F.max(similarity).alias("similarity")).where(F.col("similarity") >= least)

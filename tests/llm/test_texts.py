@@ -245,3 +245,26 @@ def test_minhash_estimates_the_similarity_of_shingle_sets(spark, odd_docs):
 def test_word_hashes_tell_words_apart():
     words = ["a", "b", "ab", "ba", "aa", "é", "word", "words"]
     assert len({hash_word(word) for word in words}) == len(words)
+
+
+def _shingle_set(text, size=5):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+    return {tuple(words[k:k + size]) for k in range(max(len(words) - size, 0) + 1)} if words else set()
+
+
+def test_similar_texts_equal_a_search_through_all(spark, docs, odd_docs):
+    """Ordinary documents, then rows made up for the test: odd ones, copies and edited copies."""
+    long_text = " ".join(f"word{k}" for k in range(200))
+    edited = [(100 + k, " ".join(f"word{n}" if n != 7 * k else "other" for n in range(200)), None, None) for k in range(30)]
+    made_up = odd_docs.union(spark.createDataFrame([*edited, (200, long_text.upper(), None, None), (201, long_text, None, None)], SCHEMA))
+    for queries, corpus in ((docs.where("doc_id % 20 = 0"), docs), (made_up, made_up)):
+        sets = {(row["doc_id"], row["text"]): _shingle_set(row["text"]) for row in corpus.collect() if row["doc_id"] is not None}
+        want = {}
+        for row in queries.collect():
+            asked = _shingle_set(row["text"])
+            for (doc_id, _), held in sets.items():
+                if asked and row["doc_id"] not in (None, doc_id) and len(asked & held) >= 0.8 * len(asked | held):
+                    want[row["doc_id"], doc_id] = len(asked & held) / len(asked | held)
+        got = {(row["query_id"], row["doc_id"]): row["similarity"] for row in minhash.find_similar(queries, corpus).collect()}
+        assert want and got == pytest.approx(want)
+    assert minhash.find_similar(made_up.limit(0), made_up).isEmpty()
