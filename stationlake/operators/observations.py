@@ -45,7 +45,12 @@ def classified_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     picked = lines.select("source_file", "fetched_at", "id", "date", "element", "data_value").join(
         keys, ["source_file", "fetched_at"], "left_semi"
     )
-    return picked.select(
+    return classify(picked)
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Typed fields and reject reason of every line, in the columns of `classified_lines`."""
+    return lines.select(
         station_of_file("source_file").alias("station_id"),
         "id",
         parse_compact_date("date").alias("date_value"),

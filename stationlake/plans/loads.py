@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.parsing import station_of_file
 from stationlake.operators import cities, maintenance, observations, registry
 from stationlake.plans import checks, observation_table
 from stationlake.plans.checks import FAILURE_REASON_SQL, NUMBER_RE, REGISTRY_ID_SQL
 from stationlake.session import cut_lineage, table_path
 from stationlake.sinks.tables import publish, read_published
-from stationlake.sources import tables
+from stationlake.sources import archive, tables
 
 
 def _field_sql(first: int, last: int) -> str:
@@ -111,6 +112,31 @@ def load_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     return observation_table.stored_observations(spark, observation_table.load(spark, input_dir))
 
 
+def load_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """First load from the archive's raw files; stores their stations, cities and observations, returns the last.
+
+    Beside the tables under `archive` lie the reports: why cities were refused, and which station files were
+    unreadable and left out whole. Rejected lines are stored with the observations.
+    """
+    files = archive.archive_files(spark, input_dir)
+    places = {name: table_path(spark, input_dir, "archive", name)
+              for name in ("stations", "cities", "city_faults", "unreadable_files", "observations")}
+    registry_lines, city_list = archive.registry_lines(files), archive.city_list(files)
+    publish(registry.stations(registry_lines), places["stations"])
+    violations = cut_lineage(cities.key_violations(city_list))
+    publish(violations, places["city_faults"])
+    if violations.isEmpty():
+        publish(cities.typed_cities(city_list), places["cities"])
+    faults = cut_lineage(archive.station_file_faults(files))
+    publish(faults.where(F.col("fault").isNotNull()), places["unreadable_files"])
+    sound = faults.where(F.col("fault").isNull()).withColumn("station_id", station_of_file("source_file"))
+    wanted = sound.join(registry.home_station_ids(registry_lines), "station_id", "left_semi")
+    chosen = files.join(wanted, F.substring_index("path", "/", -1) == wanted["source_file"], "left_semi")
+    lines = archive.station_file_lines(chosen).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    observation_table.write_rows(observations.classify(lines), places["observations"])
+    return observation_table.stored_observations(spark, places["observations"])
+
+
 def prune_unreadable_stations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove stations without a readable latest download from the stored stations and observations; return them."""
     listed = cut_lineage(checks.unreadable_stations(spark, input_dir))
