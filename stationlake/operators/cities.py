@@ -36,7 +36,7 @@ def key_violations(city_list: DataFrame) -> DataFrame:
     """Every reason the city list cannot be keyed by name: reason, city, n_rows.
 
     'null_key': rows without a name. 'repeated_key': a name on two or more rows.
-    'bad_coordinate': rows of a name whose lat or lng is present but not a number.
+    'bad_coordinate': rows of a name, or of none, whose lat or lng is present but not a number.
     All three are found in one aggregate per name.
     """
     bad = (F.col("lat").isNotNull() & ~is_number_text("lat")) | (
@@ -50,6 +50,6 @@ def key_violations(city_list: DataFrame) -> DataFrame:
         F.lit("null_key").alias("reason"), "city", F.col("n").alias("n_rows"))
     repeated = per_name.where(F.col("city").isNotNull() & (F.col("n") >= 2)).select(
         F.lit("repeated_key").alias("reason"), "city", F.col("n").alias("n_rows"))
-    bad_coord = per_name.where(F.col("city").isNotNull() & (F.col("n_bad") > 0)).select(
+    bad_coord = per_name.where(F.col("n_bad") > 0).select(
         F.lit("bad_coordinate").alias("reason"), "city", F.col("n_bad").alias("n_rows"))
     return null_key.unionByName(repeated).unionByName(bad_coord)

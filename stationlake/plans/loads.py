@@ -92,7 +92,7 @@ WITH per AS (
 )
 SELECT 'null_key' AS reason, city, n AS n_rows FROM per WHERE city IS NULL
 UNION ALL SELECT 'repeated_key', city, n FROM per WHERE city IS NOT NULL AND n >= 2
-UNION ALL SELECT 'bad_coordinate', city, n_bad FROM per WHERE city IS NOT NULL AND n_bad > 0
+UNION ALL SELECT 'bad_coordinate', city, n_bad FROM per WHERE n_bad > 0
 """
 
 

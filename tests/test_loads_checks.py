@@ -88,3 +88,10 @@ def test_add_column_twice_is_harmless(spark):
     lookup = spark.createDataFrame([("a", "X")], "id string, city string")
     out = {r.id: r.city for r in update_from(twice, lookup, ["id"], "city").collect()}
     assert out == {"a": "X", "b": None}
+
+
+def test_city_rows_can_have_several_faults(spark):
+    from stationlake.operators.cities import key_violations
+    rows = [("A", "1.5", " 2"), ("A", "1,5", "2"), (None, "x", "2"), (None, None, None), ("a", None, "3"), ("B", "4", "-")]
+    got = {tuple(row) for row in key_violations(spark.createDataFrame(rows, "city string, lat string, lng string")).collect()}
+    assert got == {("repeated_key", "A", 2), ("bad_coordinate", "A", 1), ("null_key", None, 2), ("bad_coordinate", None, 1), ("bad_coordinate", "B", 1)}
