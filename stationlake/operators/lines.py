@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import parse_compact_date, parse_number, station_of_file
+from stationlake.operators.joins import bounded_side
 
 LINE_COLUMNS = ["source_file", "fetched_at", "id", "date", "element", "data_value",
                 "m_flag", "q_flag", "s_flag", "obs_time"]
@@ -35,15 +36,20 @@ def conflicting_revisions(lines: DataFrame) -> DataFrame:
     """Keys (file, date, element) whose downloads give two or more distinct values.
 
     A download's value for a key is its largest value there. first_value comes from the
-    earliest download holding the key, latest_value from the latest.
+    earliest download holding the key, latest_value from the latest. Files downloaded once are left out
+    before the rest is shuffled, once for both aggregates.
     """
+    repeated = bounded_side(
+        lines.groupBy("source_file").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        .where(F.col("first") != F.col("last")).select("source_file"))
     per_download = (
-        lines.select(
+        lines.join(repeated, "source_file", "left_semi").select(
             "source_file", "fetched_at",
             parse_compact_date("date").alias("date"), "element",
             parse_number("data_value").alias("value"),
         )
         .where(F.col("date").isNotNull() & F.col("value").isNotNull())
+        .repartition("source_file", "date", "element")
         .groupBy("source_file", "date", "element", "fetched_at")
         .agg(F.max("value").alias("value"))
     )

@@ -153,22 +153,36 @@ def tmax_below_tmin(readings: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_year(readings: DataFrame) -> DataFrame:
-    """Days reported and readings received per station, element and year (two-level count)."""
-    per_day = readings.groupBy("station_id", "element", "date").agg(F.count(F.lit(1)).alias("n"))
-    return per_day.groupBy("station_id", "element", F.year("date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_days"), F.sum("n").alias("n_readings")
+def _yearly_records(readings: DataFrame) -> DataFrame:
+    """Reported days, readings, first and last date per station, element and year.
+
+    The days of a year are bits of six numbers, so that partial results combine to one row for each
+    year before they are shuffled.
+    """
+    words = [f"days{i}" for i in range(6)]
+    bit = F.expr("shiftleft(1L, day % 64)")
+    return (
+        readings.select("station_id", "element", "date", F.year("date").alias("year"), (F.dayofyear("date") - 1).alias("day"))
+        .groupBy("station_id", "element", "year")
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+             *(F.bit_or(F.when(F.floor(F.col("day") / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(word) for i, word in enumerate(words)))
+        .withColumn("n_days", sum(F.bit_count(word) for word in words).cast("long"))
+        .drop(*words)
     )
 
 
+def coverage_by_year(readings: DataFrame) -> DataFrame:
+    """Days reported and readings received per station, element and year."""
+    return _yearly_records(readings).select("station_id", "element", "year", "n_days", "n_readings")
+
+
 def period_of_record(readings: DataFrame) -> DataFrame:
     """First and last date, reported days and years per station and element."""
-    per_day = readings.groupBy("station_id", "element", "date").agg(F.count(F.lit(1)).alias("n"))
-    return per_day.groupBy("station_id", "element").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_days"),
-        F.count_distinct(F.year("date")).alias("n_years"),
+    return _yearly_records(readings).groupBy("station_id", "element").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("n_days").alias("n_days"),
+        F.count(F.lit(1)).alias("n_years"),
     )
 
 

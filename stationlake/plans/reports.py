@@ -165,9 +165,13 @@ def run_named_query(spark: SparkSession, input_dir: str, name: str = "monthly_me
 
 def monthly_refresh_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scheduled run: load cities and stations, assign cities, load observations,
-    split elements and publish both reports. Returns one row per step with its output rows."""
+    split elements and publish both reports.
+
+    Returns one row per step: step, outcome ('done' or 'refused') and n_rows, its output rows. A city list
+    with a faulty key leaves the stored cities table as it was; n_rows then counts the faults. The
+    later steps go on, since they tell places apart by name and position, not by that key.
+    """
     steps = [
-        ("load_cities", loads.load_cities),
         ("load_stations", loads.load_stations),
         ("assign_station_city", geo.assign_station_city),
         ("load_observations", loads.load_observations),
@@ -175,7 +179,8 @@ def monthly_refresh_run(spark: SparkSession, input_dir: str) -> DataFrame:
         ("monthly_report", monthly_report),
         ("city_temperature_report", geo.city_temperature_report),
     ]
-    done = []
+    faults = loads.load_cities(spark, input_dir).count()
+    done = [("load_cities", "refused" if faults else "done", faults)]
     for name, job in steps:
-        done.append((name, job(spark, input_dir).count()))
-    return spark.createDataFrame(done, "step string, n_rows long")
+        done.append((name, "done", job(spark, input_dir).count()))
+    return spark.createDataFrame(done, "step string, outcome string, n_rows long")
