@@ -212,17 +212,34 @@ def _inside(px, py, rings):
     return not any(on(h) or crossings(h) % 2 == 1 for h in holes)
 
 
+def _inside_region(spark, input_dir, region):
+    """Station positions inside a region, by a plain check."""
+    stations = {(r["id"], r["latitude"], r["longitude"]) for r in geo._all_positions(spark, input_dir).collect()}
+    pieces = [r["rings"] for r in spark.read.parquet(os.path.join(input_dir, "country_outline.parquet"))
+              .where(F.col("region") == region).collect()]
+    return {s for s in stations if any(_inside(float(s[2]), float(s[1]), p) for p in pieces)}
+
+
 def test_filter_in_region_matches_plain_check(spark, sf_small):
     got = {tuple(r) for r in geo.filter_in_region(spark, sf_small).collect()}
-    stations = {(r["id"], r["latitude"], r["longitude"]) for r in geo._all_positions(spark, sf_small).collect()}
-    pieces = [r["rings"] for r in spark.read.parquet(os.path.join(sf_small, "country_outline.parquet"))
-              .where("region = 'DE'").collect()]
-    want = {s for s in stations if any(_inside(float(s[2]), float(s[1]), p) for p in pieces)}
-    assert got == want and got
-
-
-def test_region_monthly_mean_and_national_median(spark, sf_small):
-    rm = geo.region_monthly_mean(spark, sf_small)
-    assert rm.where("region = 'DE'").count() > 0
-    nm = geo.national_daily_median(spark, sf_small)
-    assert nm.where(F.col("n_stations") < 1).count() == 0 and nm.count() > 0
+    assert got == _inside_region(spark, sf_small, "DE") and got
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_values_of_a_region(spark, request, which):
+    input_dir = request.getfixturevalue(which)
+    members = ", ".join(f"'{s[0]}'" for s in _inside_region(spark, input_dir, "DE"))
+    tmax = timeseries.READINGS_SQL + f", inside AS (SELECT * FROM readings WHERE element = 'TMAX' AND station_id IN ({members}))"
+    assert_same_rows(geo.region_monthly_mean(spark, input_dir).where("region = 'DE'"), duck_for(input_dir), tmax + """
+        SELECT 'DE' AS region, month(date) AS month, avg(CAST(value AS DOUBLE)) AS avg_temperature
+        FROM inside WHERE year(date) BETWEEN 1990 AND 2000 GROUP BY 2""")
+    assert assert_same_rows(geo.national_daily_median(spark, input_dir), duck_for(input_dir), tmax + """
+        SELECT date, quantile_cont(CAST(value AS DOUBLE), 0.5) AS median_value, count(DISTINCT station_id) AS n_stations
+        FROM inside GROUP BY 1""") > 0
+
+
+def test_scheduled_run_reports_refused_cities(spark, sf_tiny):
+    """The city list repeats names, so its load is refused; all other steps give rows."""
+    steps = {r["step"]: (r["outcome"], r["n_rows"]) for r in reports.monthly_refresh_run(spark, sf_tiny).collect()}
+    assert steps.pop("load_cities") == ("refused", loads.load_cities(spark, sf_tiny).count())
+    assert len(steps) == 6 and all(outcome == "done" and n > 0 for outcome, n in steps.values())
