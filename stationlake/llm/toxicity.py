@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import find_words, text_slices, word_hashes
+from stationlake.llm.batches import LOWER, find_words, text_slices, word_hashes
 from stationlake.llm.labelled import Calibration, calibrate, labelled_sample
 from stationlake.session import cut_lineage
 
@@ -28,8 +29,14 @@ DISGUISES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
-#: Log-probability of writing a letter in disguise.
+#: Log-probabilities of writing a letter in disguise, and of digits or signs around a word that stand for
+#: themselves: as emphasis ('!' at the end, or any sign repeated) and otherwise.
 DISGUISE_COST = -2.0
+EMPHASIS_COST = -1.0
+PLAIN_COST = -6.0
+#: Log-probabilities that a gap between single letters parts two words: one as narrow as any there, and a wider one.
+PARTING_COST = -8.0
+WIDE_PARTING_COST = -3.0
 #: Character classes of the model: 0 for what is no letter, a-z, U+00DF-U+00FF, and 59 for other letters.
 CLASSES = 60
 
@@ -45,11 +52,15 @@ WORD_BYTES = np.zeros(256, dtype=bool)
 WORD_BYTES[65:91] = WORD_BYTES[97:123] = WORD_BYTES[128:] = True
 SIGNS = np.zeros(256, dtype=bool)
 SIGNS[[ord(c) for c in DISGUISES]] = True
-GAPS = np.zeros(256, dtype=bool)
-GAPS[[ord(c) for c in " .-_*"]] = True
-#: Four or more single letters with gaps between them, or a run of letters, digits and signs.
-SPOT = re.compile(r"(?<![^\W_])(?:[^\W\d_][ .\-_*]){3,}[^\W\d_](?![^\W_])|(?:[^\W_]|[@$!|+](?=[^\W_]))+")
+#: First bytes that only letters and digits have; other bytes above 127 may belong to punctuation.
+SURE_LETTERS = np.zeros(256, dtype=bool)
+SURE_LETTERS[48:58] = SURE_LETTERS[65:91] = SURE_LETTERS[97:123] = SURE_LETTERS[0xC4:0xCA] = SURE_LETTERS[0xD0:0xD2] = True
+#: One letter or digit with the signs around it, or signs alone.
+_SINGLE = r"(?:[^\W_][@$!|+]*|[@$!|+]+(?:[^\W_][@$!|+]*)?)"
+#: Three or more singles with gaps between them, or a run of letters, digits and signs.
+SPOT = re.compile(rf"(?<![^\W_])(?:{_SINGLE}[ .\-_*]+){{2,}}{_SINGLE}(?![^\W_]|[@$!|+])|(?:[^\W_]|[@$!|+])+")
 TRICK = re.compile(r"[\d@$!|+]|([^\W\d_])\1\1|[ .\-_*]")
+GAP = re.compile(r"[ .\-_*]+")
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -102,31 +113,51 @@ def spelling_model(counts: np.ndarray) -> np.ndarray:
 
 
 def restore_word(word: str, spelling: np.ndarray) -> str:
-    """Likeliest plain spelling of a disguised word."""
-    options = []
-    for run in re.finditer(r"(.)\1*", word.lower(), re.S):
+    """Likeliest plain spelling of a disguised word. Digits and signs around it that stand for no letter stay."""
+    word = word.lower()
+    ending = len(word.rstrip("".join(DISGUISES)))
+    narrowest = min(map(len, GAP.findall(word)), default=0)
+    options = []  # for each part of the word: its possible spellings (one that is no letter parts words) and their costs
+    for run in re.finditer(rf"{GAP.pattern}|(.)\1*", word, re.S):
         char, length = run[1], run.end() - run.start()
-        letters = DISGUISES.get(char, char)
+        if char is None:
+            options.append([("", 0.0), (" ", PARTING_COST if length == narrowest else WIDE_PARTING_COST)])
+            continue
+        letters = DISGUISES.get(char, char if char.isalpha() else "")
         cost = DISGUISE_COST if char in DISGUISES else 0.0
-        if not char.isalpha() and char not in DISGUISES:
-            options.append([("", 0.0), (" ", 0.0)])
-        elif length < 3:
-            options += [[(letter, cost) for letter in letters]] * length
+        if length < 3:
+            choices = [("".join(x), cost * length) for x in product(letters, repeat=length)]
         else:
-            options.append([(letter * times, cost) for letter in letters for times in (1, 2)])
-    paths = {(0, 0): (0.0, "")}
+            choices = [(letter * times, cost) for letter in letters for times in (1, 2)]
+        if not letters:
+            choices = [(run[0], 0.0)]
+        elif run.start() >= ending:
+            choices.append((run[0], EMPHASIS_COST if char == "!" or length > 2 else PLAIN_COST * length))
+        elif char in DISGUISES and length > 1 and run.start() == 0:
+            choices.append((run[0], EMPHASIS_COST))
+        options.append(choices)
+    paths = {(0, 0): (0.0, ())}
     for choices in [*options, [(" ", 0.0)]]:
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
-            for letters, cost in choices:
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in paths.items():
+            for written, cost in choices:
                 x, y, total = a, b, score + cost
-                for c in map(_class, letters):
-                    total += spelling[x, y, c]
-                    x, y = y, c
+                for c in map(_class, written):
+                    if c:
+                        total += spelling[x, y, c]
+                        x, y = y, c
+                    elif y:
+                        total += spelling[x, y, 0]
+                        x = y = 0
                 if (x, y) not in reached or total > reached[x, y][0]:
-                    reached[x, y] = total, text + letters
+                    reached[x, y] = total, (path, written)
         paths = reached
-    return max(paths.values())[1][:-1]
+    path, _ = max(paths.values(), key=lambda scored: scored[0])[1]
+    parts = []
+    while path:
+        path, written = path
+        parts.append(written)
+    return "".join(reversed(parts))
 
 
 def restorer(spelling: np.ndarray):
@@ -144,16 +175,17 @@ def _suspects(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Rows that may hold disguised words: a cheap test on bytes that misses none."""
     if len(data) < 3:
         return np.arange(len(bounds) - 1)
+    data = LOWER[data]
     letter, sign = WORD_BYTES[data], SIGNS[data]
     spots = np.zeros(len(data), bool)
-    spots[1:] = (sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:] & (data[1:] >= 48) & (data[1:] < 58))
+    spots[1:] = (sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:])
     spots[2:] |= (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & letter[2:]
     wide = data >= 128
     spots[3:] |= wide[3:] & (data[3:] == data[1:-2]) & (data[2:-1] == data[:-3]) & wide[2:-1]
-    gaps = np.flatnonzero(GAPS[data[1:]] & letter[:-1]) + 1
-    if len(gaps) > 2:
-        at = np.cumsum((data & 0xC0) != 0x80)[gaps]
-        spots[gaps[2:][at[2:] - at[:-2] == 4]] = True
+    runs = find_words(data, bounds, WORD_BYTES | SIGNS)
+    sums = np.concatenate(([0], np.cumsum(SURE_LETTERS[data])))
+    single = sums[runs.ends] - sums[runs.starts] < 2
+    spots[runs.starts[2:][single[2:] & single[1:-1] & single[:-2]]] = True
     return np.unique(np.searchsorted(bounds, np.flatnonzero(spots), "right") - 1)
 
 

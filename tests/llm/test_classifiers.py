@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +38,20 @@ def test_disguised_words_are_restored(spark):
     for disguised in ("r0tten", "ro77en", "r o t t e n", "r.o.t.t.e.n", "rooootten", "r0ttten"):
         assert restore(f"a {disguised} thing") == "a rotten thing", disguised
     assert restore("in 1984 it was 20 degrees") == "in 1984 it was 20 degrees"
+
+
+def test_combined_disguises_are_restored(spark):
+    """Made-up text with mild insults whose letters are disguised in several ways at once, and signs that disguise nothing."""
+    words = ("worthless", "trash", "idiot", "stupid", "dog")
+    docs = spark.createDataFrame([("the worthless trash of a stupid idiot and the stupid dog, said an idiot. the end! a dog " * 50,)], "text string")
+    restore = toxicity.restorer(toxicity.spelling_model(toxicity.count_spellings(docs)))
+    disguised = {"worthle$$": 0, "w0rth1e$$": 0, "tr@$h": 1, "+r@5h": 1, "idio+": 2, "!d!0+": 2, "i d 1 o t": 2, "i  d  !  0  +": 2, "iiiid10t": 2,
+                 "s t u p 1 d": 3, "$.t.u.p.!.d": 3, "s - t - u - p - i - d": 3, "d o g": 4, "d 0 g": 4}
+    for spot, word in disguised.items():
+        assert restore(f"the {spot} said") == f"the {words[word]} said", spot
+        assert restore(f"the {spot}!! said") == f"the {words[word]}!! said", spot
+    for plain in ("the!! end!", "$$$ the $$$", "a dog$$$", "!!idiot!!", "100+ | 20 $"):
+        assert restore(plain) == plain
+    texts = [f"{start}{spot}{end}" for spot in disguised for start, end in (("", ""), ("the,", ", said"), ("\u201c", "\u201d"), ("the\n", "\n"))]
+    plain = b" ".join(data.tobytes() for data, _ in toxicity.plain_texts(pa.array(texts), restore)).decode()
+    assert len(re.findall("|".join(words), plain)) == len(texts)
