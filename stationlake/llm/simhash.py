@@ -49,14 +49,16 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > count, bitorder="little").tobytes(), "little", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and its 64-bit fingerprint as a signed bigint, one row per row of `docs`."""
+def fingerprints(docs: DataFrame, shingle_words: int, *kept: str) -> DataFrame:
+    """doc_id and its 64-bit fingerprint as a signed bigint, with the bigint columns `kept`, one row per row of `docs`."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [simhash(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64()), *batch.columns[2:]],
+                                             ["doc_id", "fingerprint", *kept])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", *kept).mapInArrow(
+        of_batches, ", ".join(f"{name} long" for name in ("doc_id", "fingerprint", *kept)))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -127,6 +129,15 @@ def close_pairs(values: DataFrame, max_bits: int, crowd: int = BITS) -> DataFram
     return pairs.unionByName(stars)
 
 
+def _with_roots(values: DataFrame, max_bits: int) -> DataFrame:
+    """`values`, one row per distinct fingerprint, with the fingerprint that stands for the group as root."""
+    if not max_bits:
+        return values.withColumn("root", F.col("fingerprint"))
+    roots = connected_components(close_pairs(values.select("fingerprint"), max_bits))
+    return (values.join(roots.withColumnRenamed("u", "fingerprint"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group of near duplicates of every document.
 
@@ -140,19 +151,28 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
         raise ValueError("max_bits must be an even number")
     prints = cut_lineage(fingerprints(docs, shingle_words))
     values = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    if max_bits:
-        roots = connected_components(close_pairs(values.select("fingerprint"), max_bits))
-        grouped = (values.join(roots.withColumnRenamed("u", "fingerprint"), "fingerprint", "left")
-                   .withColumn("root", F.coalesce("root", "fingerprint")))
-        least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-        values = grouped.join(least, "root").select("fingerprint", "component_id")
-    else:
-        values = values.withColumnRenamed("least", "component_id")
-    return prints.join(values, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = _with_roots(values, max_bits)
+    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
+    return prints.join(grouped.join(least, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Documents that are the first of their near-duplicate group, with all their columns."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row of each near-duplicate group, with all its columns.
+
+    It is the row with the smallest doc_id, or one without a doc_id if the group has no other. Of several
+    texts under that doc_id one is chosen by its hash, and of rows that repeat both any one stays.
+    """
+    if max_bits < 0 or max_bits % 2:
+        raise ValueError("max_bits must be an even number")
+    prints = cut_lineage(fingerprints(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), shingle_words, "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_key")).alias("first")
+    values = cut_lineage(prints.groupBy("fingerprint").agg(first))
+    heads = _with_roots(values, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_key")
+    rows = prints.groupBy("doc_id", "text_key").agg((F.count("*") > 1).alias("repeated"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    kept = cut_lineage(rows.join(heads.toDF("kept_id", "kept_key"), same).select("kept_id", "kept_key", "repeated"))
+
+    match = docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_key"])
+    once = docs.join(kept.where("not repeated"), match, "left_semi")
+    repeated = docs.join(kept.where("repeated"), match).dropDuplicates(["kept_id", "kept_key"])
+    return once.unionByName(repeated.select(*(docs[name] for name in docs.columns)))

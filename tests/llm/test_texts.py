@@ -106,6 +106,14 @@ def test_simhash_of_odd_rows(spark, odd_docs):
         simhash.simhash_groups(odd_docs, max_bits=3)
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Repeated rows, a doc_id with several texts, and rows without a doc_id."""
+    one, two, three, four = (" ".join(f"{word}{k}" for k in range(30)) for word in ("oak", "elm", "ash", "fir"))
+    rows = [(1, one), (1, one), (1, two), (2, one), (3, two), (None, two), (None, three), (None, three), (None, four), (5, four), (5, four)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id int, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (None, three), (5, four)], key=str)
+
+
 def reference_encoding(path):
     own = byte_bpe.load_encoding(path)
     return tiktoken.Encoding("whole", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=own._mergeable_ranks, special_tokens={})
