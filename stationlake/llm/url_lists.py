@@ -20,15 +20,22 @@ def url_host(url: Column) -> Column:
     return F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit("."))
 
 
+def _plain_pattern(pattern: Column) -> Column:
+    """A pattern as captures are compared with it: lower-case host without closing dots, no empty path parts."""
+    parts = F.split(pattern, "/")
+    host = F.rtrim(F.lower(parts[0]), F.lit("."))
+    return F.array_join(F.concat(F.array(host), F.filter(F.slice(parts, F.lit(2), F.size(parts)), lambda part: part != "")), "/")
+
+
 def listed_intervals(entries: DataFrame) -> DataFrame:
     """Intervals in which each pattern was listed, from its dated additions and removals.
 
     `entries` has pattern, action ('add' or 'remove') and effective (timestamp). Of several entries for a
-    pattern at one moment an addition wins. Rows with a null or another action are no entries. Returns
+    pattern at one moment an addition wins. Case and closing dots of hosts and closing slashes do not matter. Rows with a null or another action are no entries. Returns
     pattern, listed_from and listed_to (exclusive; null: still listed).
     """
     changes = (entries.where(F.col("action").isin("add", "remove") & F.col("pattern").isNotNull() & F.col("effective").isNotNull())
-               .groupBy("pattern", "effective").agg(F.max(F.col("action") == "add").alias("listed")))
+               .withColumn("pattern", _plain_pattern(F.col("pattern"))).groupBy("pattern", "effective").agg(F.max(F.col("action") == "add").alias("listed")))
     following = F.lead("effective").over(Window.partitionBy("pattern").orderBy("effective"))
     return changes.withColumn("listed_to", following).where("listed").select(
         "pattern", F.col("effective").alias("listed_from"), "listed_to")
@@ -38,7 +45,7 @@ def _patterns(url: Column, depth: int) -> Column:
     """Every pattern that covers a URL, with paths of up to `depth` parts."""
     host = url_host(url)
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
+    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
                         lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     parts = F.slice(F.filter(F.split(F.regexp_extract(url, PATH, 1), "/"), lambda part: part != ""), 1, max(depth, 1))
     paths = F.transform(F.filter(F.sequence(F.lit(0), F.size(parts)), lambda k: k > 0),

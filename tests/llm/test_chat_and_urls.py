@@ -45,3 +45,13 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert sorted((r["page_id"], r["patterns"], r["blocked"]) for r in found) == [(c[0], c[3], bool(c[3])) for c in captures]
     none = spark.createDataFrame([], "pattern string, action string, effective timestamp")
     assert judge_captures(spark.createDataFrame([(1, "http://a.org", day(1))], "page_id long, url string, fetched_at timestamp"), none).first()["blocked"] is False
+
+
+def test_top_level_domains_and_differently_written_entries(spark):
+    day = datetime.datetime(2024, 1, 1)
+    entries = [(pattern, "add", day) for pattern in ("zip", "Example.com.", "ok.org/Ads/", "gone.net")] + [("GONE.net/", "remove", day + datetime.timedelta(1))]
+    captures = {"http://a.b.zip/x": ["zip"], "http://zip.org/": [], "http://www.example.com/": ["example.com"], "http://ok.org/Ads/1": ["ok.org/Ads"],
+                "http://ok.org/ads/1": [], "http://gone.net/": []}
+    found = judge_captures(spark.createDataFrame([(1, url, day + datetime.timedelta(2)) for url in captures], "page_id long, url string, fetched_at timestamp"),
+                           spark.createDataFrame(entries, "pattern string, action string, effective timestamp")).collect()
+    assert {r["url"]: r["patterns"] for r in found} == captures
