@@ -33,6 +33,10 @@ LOWER[65:91] += 32
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
+#: ASCII letters and digits, and every byte of other characters.
+LETTER_BYTES = np.zeros(256, dtype=bool)
+LETTER_BYTES[48:58] = LETTER_BYTES[65:91] = LETTER_BYTES[97:123] = LETTER_BYTES[128:] = True
+
 
 class TextSlice(NamedTuple):
     """Consecutive rows of a batch: the rows, their bytes, and where each row's bytes begin and end."""
@@ -69,6 +73,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             row = end
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], column: str, part_bytes: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each holds a few megabytes of the column, one row at least."""
+    for batch in batches:
+        rows = max(1, int(len(batch) * part_bytes / max(batch.column(column).nbytes, 1)))
+        for k in range(0, len(batch), rows):
+            yield batch.slice(k, rows)
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
     """Longest runs of bytes marked in `word_bytes`; a row's end also ends a word."""
     if not len(data):

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from stationlake.llm import chat, minhash
 from stationlake.llm.byte_bpe import decode_documents, encode_documents, ranks_path
 from stationlake.llm.decontamination import find_leaks
+from stationlake.llm.lexical_search import search
 from stationlake.llm.licenses import scan_licenses
+from stationlake.llm.middles import move_middles, restore_text
+from stationlake.llm.piece_bpe import decode_pieces, encode_pieces, model_path
 from stationlake.llm.quality import fit_quality, quality_score
 from stationlake.llm.simhash import simhash_groups
 from stationlake.llm.token_spans import line_token_counts
@@ -99,3 +102,25 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
                     F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
                     "formatted_chars"))
+
+
+def fill_in_middles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle text, and of the text rebuilt from it."""
+    moved = move_middles(documents(spark, input_dir), seed=42)
+    restored = restore_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def ranked_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return search(documents(spark, input_dir), read_table(spark, input_dir, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    path = model_path()
+    decoded = decode_pieces(encode_pieces(documents(spark, input_dir), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", "n_tokens", F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
