@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -87,49 +88,57 @@ class PieceCodec:
     def _compatible(self, left: str, right: str) -> bool:
         return self.merge(left + right) == [left, right]
 
-    def _match(self, text: str, at: int, longest: list[str | None]) -> None:
-        """Fill in the longest piece at `at`, and at the places that longest pieces lead to from there, up to a known one."""
+    def _match(self, text: str, at: int, longest: dict[int, str]) -> None:
+        """Note the longest piece at `at`, and at the places that longest pieces lead to from there, up to a known one."""
         for last, piece in self.matcher.iter_long(text, at):
             start = last + 1 - len(piece)
-            longest[at:start] = text[at:start]
-            if longest[start]:
+            if start > at:
+                longest.update(zip(range(at, start), text[at:start]))
+            if start in longest:
                 return
             longest[start] = piece
             at = last + 1
-        longest[at:] = text[at:]
+        longest.update(zip(range(at, len(text)), text[at:]))
 
     def pieces(self, text: str) -> list[str]:
-        """Pieces of a normalized text; a character that the model lacks is a piece of its own."""
-        longest: list[str | None] = [None] * len(text)
-        failed = bytearray(len(text) + 1)
+        """Pieces of a normalized text that isn't empty; a character that the model lacks is a piece of its own."""
+        compatible, size = self.compatible, len(text)
+        longest: dict[int, str] = {}
+        self._match(text, 0, longest)
         found: list[str] = []
-        at, piece = 0, None
-        while at < len(text):
-            if piece is None:
-                if longest[at] is None:
-                    self._match(text, at, longest)
-                piece = longest[at]
+        failed = None
+        at, piece, before = 0, longest[0], ""
+        while True:
             end = at + len(piece)
-            if not failed[end] and (not found or self.compatible(found[-1], piece)):
+            if (failed is None or not failed[end]) and (not at or compatible(before, piece)):
                 found.append(piece)
-                at, piece = end, None
+                if end == size:
+                    return found
+                at, before = end, piece
+                if at not in longest:
+                    self._match(text, at, longest)
+                piece = longest[at]
             elif len(piece) > 1:
                 piece = self.shorter[piece]
             else:
+                failed = failed or bytearray(size + 1)
                 failed[at] = 1
                 piece = found.pop()
                 at -= len(piece)
-        return found
+                before = found[-1] if found else ""
 
     def _word_ids(self, word: str) -> bytes:
-        ids = []
+        ids = array("i")
         for piece in self.pieces(word):
             known = self.ids.get(piece)
-            ids += [known] if known is not None else map(self.byte_ids.__getitem__, piece.encode())
-        return np.array(ids, "<i4").tobytes()
+            if known is None:
+                ids.extend(map(self.byte_ids.__getitem__, piece.encode()))
+            else:
+                ids.append(known)
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers."""
+        """Ids of a text as 32-bit integers."""
         text = self.model.normalize(text)
         return b"".join([self.word_ids(part) if len(part) <= REMEMBERED_CHARS else self._word_ids(part) for part in self.parts.findall(text)])
 
@@ -156,7 +165,7 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
         for batch in in_parts(batches, "text"):
             found = [codec.encode(text.as_py() or "") for text in batch.column("text")]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32()))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32), pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()), ids], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(of_batches, "doc_id long, n_tokens long, ids array<int>")
