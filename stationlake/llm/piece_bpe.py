@@ -13,12 +13,13 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ from stationlake.llm.batches import in_parts
 MODEL_FILE = "piece_bpe_32k.model"
 #: Stands for a space in pieces.
 SPACE = "▁"
-#: Longest word whose ids are remembered, and how many words and pairs of pieces are.
+#: Longest part of a text whose ids are remembered, and how many parts and pairs of pieces are.
 REMEMBERED_CHARS = 40
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_PARTS = 1 << 19
 REMEMBERED_PAIRS = 1 << 18
 
 codecs.register_error("each_byte_replaced", lambda error: ("�", error.start + 1))
@@ -42,6 +43,38 @@ def model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _parts_pattern(pieces: Iterable[str]) -> str:
+    """Pattern of the parts of a normalized text that no piece joins: spaces and signs with the letters after them.
+
+    That holds if no piece has a space after another character, or a sign after a letter. Letters that a sign follows in
+    some piece count as signs; if a piece has an inner space, the whole text is one part.
+    """
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:])}
+    if any(b == SPACE != a for a, b in pairs):
+        return "(?s:.+)"
+    signs: set[str] = set()
+    while more := {a for a, b in pairs if a.isalnum() and a not in signs and b != SPACE and (b in signs or not re.match(r"[^\W_]", b))}:
+        signs |= more
+    lone = re.escape("".join(set(map(chr, range(128))) - set("".join(pieces))))
+    also = re.escape("".join(signs)) + "_"
+    letter, sign = rf"[^\W{also}]", rf"(?:[^\w{SPACE}{lone}]|[{also}])"
+    return rf"{SPACE}?\w+(?<![{also}])|{SPACE}*{sign}*{letter}+|{SPACE}*{sign}+|{SPACE}+|[{lone}]"
+
+
+class Remembered(dict):
+    """Results of a function of short texts; all are forgotten when there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.function, self.most = function, most
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        found = self[text] = self.function(text)
+        return found
+
+
 class PieceCodec:
     """Encodes and decodes with the pieces, scores and normalization rules of a BPE model that falls back to bytes."""
 
@@ -54,10 +87,7 @@ class PieceCodec:
         self.ids = {texts[i]: i for i in set(ids) - set(special) - set(byte_ids)}
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = {int(texts[i][3:5], 16): i for i in byte_ids}
-        lone = re.escape("".join(set(map(chr, range(128))) - set("".join(self.ids))))
-        by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        #: Parts of a normalized text that no piece joins.
-        self.parts = re.compile(f"{SPACE}*[^{SPACE}{lone}]+|{SPACE}+|[{lone}]" if by_word else "(?s:.+)")
+        self.parts = re.compile(_parts_pattern(self.ids))
 
         self.matcher = ahocorasick.Automaton()
         for piece in self.ids:
@@ -72,8 +102,8 @@ class PieceCodec:
             self.decoded[i] = " ⁇ ".encode() if self.model.is_unknown(i) else b""
         for value, i in self.byte_ids.items():
             self.decoded[i] = bytes([value])
-        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
-        self.word_ids = lru_cache(REMEMBERED_WORDS)(self._word_ids)
+        self.follow = lru_cache(REMEMBERED_PAIRS)(self._follow)
+        self.part_ids = Remembered(self._part_ids, REMEMBERED_PARTS)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text: the pair of the highest score is merged first, of equal ones the leftmost."""
@@ -85,8 +115,11 @@ class PieceCodec:
             k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
-    def _compatible(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == [left, right]
+    def _follow(self, left: str, right: str | None) -> str | None:
+        """The longest piece that `right` begins with and that is compatible with `left` before it."""
+        while right and left and self.merge(left + right) != [left, right]:
+            right = self.shorter.get(right)
+        return right
 
     def _match(self, text: str, at: int, longest: dict[int, str]) -> None:
         """Note the longest piece at `at`, and at the places that longest pieces lead to from there, up to a known one."""
@@ -101,35 +134,42 @@ class PieceCodec:
         longest.update(zip(range(at, len(text)), text[at:]))
 
     def pieces(self, text: str) -> list[str]:
-        """Pieces of a normalized text that isn't empty; a character that the model lacks is a piece of its own."""
-        compatible, size = self.compatible, len(text)
-        longest: dict[int, str] = {}
-        self._match(text, 0, longest)
+        """Pieces of a normalized text; a character that the model lacks is a piece of its own."""
+        follow, size = self.follow, len(text)
         found: list[str] = []
-        failed = None
-        at, piece, before = 0, longest[0], ""
+        at, before = 0, ""
+        for last, piece in self.matcher.iter_long(text):  # as long as the longest pieces fit, they are the answer
+            if at + len(piece) != last + 1 or follow(before, piece) != piece:
+                break
+            found.append(piece)
+            at, before = last + 1, piece
+        if at == size:
+            return found
+
+        longest: dict[int, str] = {}
+        failed = bytearray(size + 1)
+        self._match(text, at, longest)
+        piece = follow(before, longest[at])
         while True:
-            end = at + len(piece)
-            if (failed is None or not failed[end]) and (not at or compatible(before, piece)):
+            while piece and failed[at + len(piece)]:
+                piece = follow(before, self.shorter.get(piece))
+            if piece:
                 found.append(piece)
-                if end == size:
+                at, before = at + len(piece), piece
+                if at == size:
                     return found
-                at, before = end, piece
                 if at not in longest:
                     self._match(text, at, longest)
-                piece = longest[at]
-            elif len(piece) > 1:
-                piece = self.shorter[piece]
+                piece = follow(before, longest[at])
             else:
-                failed = failed or bytearray(size + 1)
                 failed[at] = 1
                 piece = found.pop()
                 at -= len(piece)
                 before = found[-1] if found else ""
 
-    def _word_ids(self, word: str) -> bytes:
+    def _part_ids(self, part: str) -> bytes:
         ids = array("i")
-        for piece in self.pieces(word):
+        for piece in self.pieces(part):
             known = self.ids.get(piece)
             if known is None:
                 ids.extend(map(self.byte_ids.__getitem__, piece.encode()))
@@ -140,7 +180,10 @@ class PieceCodec:
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
         text = self.model.normalize(text)
-        return b"".join([self.word_ids(part) if len(part) <= REMEMBERED_CHARS else self._word_ids(part) for part in self.parts.findall(text)])
+        parts = self.parts.findall(text)
+        if max(map(len, parts), default=0) <= REMEMBERED_CHARS:
+            return b"".join(map(self.part_ids.__getitem__, parts))
+        return b"".join([self.part_ids[part] if len(part) <= REMEMBERED_CHARS else self._part_ids(part) for part in parts])
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for, without the space that encoding puts before a text."""
@@ -181,7 +224,9 @@ def decode_pieces(encoded: DataFrame, path: str) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(path)
         for batch in in_parts(batches, "ids"):
-            texts = pa.array([codec.decode(ids.as_py() or []) for ids in batch.column("ids")], pa.string())
+            lists = batch.column("ids")
+            ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            texts = pa.array([codec.decode(part.tolist()) for part in np.split(ids, ends[:-1])], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], schema.names)
 
     return encoded.mapInArrow(of_batches, schema)
