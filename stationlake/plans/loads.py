@@ -133,7 +133,7 @@ def load_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
     wanted = sound.join(registry.home_station_ids(registry_lines), "station_id", "left_semi")
     chosen = files.join(wanted, F.substring_index("path", "/", -1) == wanted["source_file"], "left_semi")
     lines = archive.station_file_lines(chosen).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
-    observation_table.write_rows(observations.classify(lines), places["observations"])
+    observation_table.write_lines(observations.classify(lines), places["observations"])
     return observation_table.stored_observations(spark, places["observations"])
 
 

@@ -1,43 +1,44 @@
-"""Results that grow part by part, such as the batches of a stream or the steps of a long load.
+"""Stored results that are replaced partition by partition, or grow part by part.
 
-A part is written into a fresh folder and then recorded under its name. Readers see recorded parts
-only, and of a part recorded twice only the newest folder, so a part that was stopped midway or is
-written again after a restart is neither lost nor counted twice.
+Both rest on Spark's dynamic partition overwrite: a write replaces the partitions that its rows belong to
+and leaves the files of all others as they are. It becomes visible when its job ends, so a job that was
+stopped leaves nothing behind, and one that runs again replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORDS = "_parts"
-RECORD_SCHEMA = "part string, folder string, written_ms long"
+PART = "part"
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write `df` under `path`, in place of the stored rows with the same values of `column`."""
+    df.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def add_part(df: DataFrame, path: str, part: str) -> None:
-    """Write `df` as the part of that name."""
-    folder = f"{part}-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{folder}")
-    record = df.sparkSession.createDataFrame([(part, folder, int(time.time() * 1000))], RECORD_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{path}/{RECORDS}")
+    """Write `df` as the part of that name, such as a batch of a stream or a step of a long load."""
+    replace_partitions(df.withColumn(PART, F.lit(part)), path, PART)
 
 
-def part_folders(spark: SparkSession, path: str) -> dict[str, str]:
-    """Folder of every recorded part."""
+def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows under `path`, none before the first write; `schema` is theirs."""
     try:
-        records = spark.read.schema(RECORD_SCHEMA).json(f"{path}/{RECORDS}")
-    except Exception as err:  # nothing was recorded yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
-    newest = records.groupBy("part").agg(F.max_by("folder", "written_ms").alias("folder"))
-    return {row["part"]: f"{path}/{row['folder']}" for row in newest.collect()}
+        return spark.read.schema(schema).parquet(path).drop(PART)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of all recorded parts; `schema` is theirs."""
-    folders = part_folders(spark, path)
-    return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
+def part_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the parts that hold rows."""
+    try:
+        return {row[PART] for row in spark.read.schema(f"{PART} string").parquet(path).distinct().collect()}
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()

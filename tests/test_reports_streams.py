@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from stationlake.plans import geo, loads, observation_table, reports, timeseries
 from stationlake.session import table_path
 from stationlake.sinks.parts import add_part
-from stationlake.sinks.tables import current_version, read_published
+from stationlake.sinks.tables import read_published
 from stationlake.streaming import jobs as streams
 
 from conftest import assert_same_rows, duck_for
@@ -69,13 +70,41 @@ def test_refresh_takes_new_downloads_only(spark, sf_small, tmp_path):
         got = observation_table.refresh_observations(spark, str(folder))
         assert_same_rows(got, duck_for(str(folder)), loads.LOAD_OBSERVATIONS_SQL)
     path = table_path(spark, str(folder), observation_table.TABLE)
-    before = current_version(spark, path)
+    before = _bucket_files(path)
     observation_table.refresh_observations(spark, str(folder))
-    assert current_version(spark, path) == before
+    assert _bucket_files(path) == before
     rejects = observation_table.stored_rows(spark, path).where("outcome = 'rejected'")
     assert rejects.count() == loads.observation_line_rejects(spark, sf_small).count() > 0
 
 
+def _bucket_files(path):
+    """Names and times of change of the files in each bucket."""
+    root = Path(path.removeprefix("file:"))
+    return {folder.name: {(f.name, f.stat().st_mtime_ns) for f in folder.glob("*.parquet")} for folder in root.glob("bucket=*")}
+
+
+def test_refresh_rewrites_the_bucket_of_a_new_download_only(spark, sf_small, tmp_path):
+    folder = _links(sf_small, tmp_path / "raw", ["observation_lines", "station_registry"])
+    log = pq.read_table(os.path.join(sf_small, "fetch_log.parquet"))
+    loaded = loads.load_observations(spark, sf_small).groupBy("station_id").count().orderBy(F.desc("count"), "station_id").first()["station_id"]
+    of_station = pc.equal(log.column("file_name"), f"{loaded}.csv.gz")
+    pq.write_table(log.filter(pc.invert(of_station)), folder / "fetch_log.parquet")
+    without = observation_table.refresh_observations(spark, str(folder)).count()
+    path = table_path(spark, str(folder), observation_table.TABLE)
+    before = _bucket_files(path)
+    pq.write_table(log, folder / "fetch_log.parquet")
+    got = observation_table.refresh_observations(spark, str(folder))
+    assert assert_same_rows(got, duck_for(str(folder)), loads.LOAD_OBSERVATIONS_SQL) > without > 0
+    after = _bucket_files(path)
+    changed = [name for name in after if after[name] != before.get(name)]
+    assert len(changed) == 1 and len(before) > 10
+
+    # made up for the test: a bucket that was lost while it was replaced is filled again
+    os.rename(Path(path.removeprefix("file:")) / changed[0], tmp_path / "lost")
+    got = observation_table.refresh_observations(spark, str(folder))
+    assert_same_rows(got, duck_for(str(folder)), loads.LOAD_OBSERVATIONS_SQL)
+
+
 def test_stopped_load_goes_on(spark, sf_small, tmp_path, monkeypatch):
     folder = str(_links(sf_small, tmp_path / "raw", ["observation_lines", "station_registry", "fetch_log"]))
     written = []
@@ -89,7 +118,7 @@ def test_stopped_load_goes_on(spark, sf_small, tmp_path, monkeypatch):
     monkeypatch.setattr(observation_table, "add_part", stops_after_two)
     with pytest.raises(RuntimeError):
         observation_table.restart_observation_load(spark, folder)
-    assert current_version(spark, table_path(spark, folder, observation_table.TABLE)) is None
+    assert observation_table.stored_rows(spark, table_path(spark, folder, observation_table.TABLE)).isEmpty()
     monkeypatch.setattr(observation_table, "add_part", lambda df, path, part: (written.append(part), add_part(df, path, part)))
     for chunks in (4, 2, 4):
         got = observation_table.restart_observation_load(spark, folder, chunks)
