@@ -1,29 +1,34 @@
 """Exact k-nearest search between two point sets, without forming all pairs.
 
-Points are embedded in a low-dimensional space where the search distance is
-Euclidean: (latitude, longitude) for planar distance in degrees, the unit vector for
-great-circle distance (chord length is monotone in arc length). Sites are keyed by
-their grid cell; each point looks at the 3^D cells around its own through an
-equi-join. A point is settled when its k-th candidate is closer than the nearest face
-of that block, because every site outside the block is farther than that face.
-Unsettled points retry with cells `growth` times larger, and once a cell is as large
-as the whole extent the block holds every site, so the search always ends exact.
-Each round's unsettled points are materialized in the checkpoint folder.
+Points are embedded in a low-dimensional space where the search distance is Euclidean: (latitude, longitude)
+for planar distance in degrees, the unit vector for great-circle distance (chord length is monotone in arc length).
+
+A k-d tree over a bounded sample of the sites cuts the space into boxes, small where sites are dense, so that
+no box holds many of them however they cluster. Of each box only its edges and its number of sites are known
+everywhere. They are enough to tell, for a point, a distance within which k sites are sure to be found; the
+point is then joined with the sites of just those boxes that come within it.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationlake.functions.distance import great_circle_miles, planar_degrees, unit_vector
-from stationlake.session import cut_lineage
 
 SPHERE = "sphere"
 PLANAR = "planar"
-# Margin that keeps floating-point noise from settling a point too early.
+#: Sites that the tree is made from, and its most levels (a box for each end, 4,096 at most).
+SAMPLE_SITES, LEVELS = 1 << 16, 12
+#: Distances between points and boxes that are held at once.
+DISTANCES_AT_ONCE = 1 << 20
+#: Margin that keeps floating-point noise from leaving out a box.
 EPSILON = 1e-9
 
 
@@ -39,99 +44,105 @@ def _distance(metric: str, plat, plon, slat, slon) -> Column:
     return planar_degrees(plat, plon, slat, slon)
 
 
-def k_nearest(points: DataFrame, sites: DataFrame, k: int | None, *, point_key: list[str],
-              metric: str = PLANAR, tie_break: list[str] | None = None, with_ties: bool = False,
-              cell: float | None = None, growth: float = 3.0) -> DataFrame:
-    """For each point, its k nearest sites.
+class Tree(NamedTuple):
+    """Inner nodes of a complete binary tree, the root first: the axis that each one cuts, and where."""
+
+    levels: int
+    axis: np.ndarray
+    cut: np.ndarray
+
+    def boxes(self, vectors: np.ndarray) -> np.ndarray:
+        """The box of each vector."""
+        node = np.zeros(len(vectors), np.int64)
+        for _ in range(self.levels):
+            node = 2 * node + 1 + (vectors[np.arange(len(vectors)), self.axis[node]] >= self.cut[node])
+        return node
+
+
+class Boxes(NamedTuple):
+    """Boxes that hold sites: their numbers, edges and numbers of sites."""
+
+    number: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    sites: np.ndarray
+
+
+def _tree(sample: np.ndarray, levels: int) -> Tree:
+    """Cut each box at the median of its widest axis, or just above if half of the sites are at its lower end."""
+    axis, cut = np.zeros(2 ** levels - 1, np.int64), np.zeros(2 ** levels - 1)
+    held = [sample]
+    for node in range(len(axis)):
+        inside = held[node]
+        if len(inside):
+            axis[node] = np.argmax(np.ptp(inside, axis=0))
+            places = inside[:, axis[node]]
+            cut[node] = np.median(places)
+            if cut[node] == places.min() < places.max():
+                cut[node] = places[places > cut[node]].min()
+        upper = inside[:, axis[node]] >= cut[node]
+        held += [inside[~upper], inside[upper]]
+        held[node] = sample[:0]
+    return Tree(levels, axis, cut)
+
+
+def _near_boxes(vectors: np.ndarray, boxes: Boxes, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a vector and a box that together hold the k nearest sites of every vector."""
+    below, above = boxes.low - vectors[:, None], vectors[:, None] - boxes.high
+    least = np.sqrt((np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=2))
+    most = np.sqrt((np.maximum(-below, -above) ** 2).sum(axis=2))
+    if k < most.shape[1]:
+        some = np.argpartition(most, k - 1, axis=1)[:, :k]
+    else:
+        some = np.broadcast_to(np.arange(most.shape[1]), most.shape)
+    some = np.take_along_axis(some, np.argsort(np.take_along_axis(most, some, 1), axis=1), 1)
+    enough = np.cumsum(boxes.sites[some], axis=1) >= k
+    last = np.take_along_axis(most, np.take_along_axis(some, enough.argmax(axis=1)[:, None], 1), 1)
+    within = np.where(enough.any(axis=1)[:, None], last * (1 + EPSILON) + EPSILON, np.inf)
+    return np.nonzero(least <= within)
+
+
+def _vectors(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    return np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in names], axis=1)
+
+
+def k_nearest(points: DataFrame, sites: DataFrame, k: int, *, point_key: list[str],
+              metric: str = PLANAR, tie_break: list[str] | None = None, with_ties: bool = False) -> DataFrame:
+    """For each point, its k nearest sites, or all if there are fewer.
 
     points: `point_key` columns plus `p_lat`, `p_lon` (non-null).
     sites: any columns plus `s_lat`, `s_lon` (non-null); column names must not clash.
     Sites are ordered by distance, then `tie_break`. With `with_ties`, every site tied
-    with the k-th on (distance, tie_break) is kept as well. `k=None` keeps every site.
+    with the k-th on (distance, tie_break) is kept as well.
     Returns point_key, site columns, `distance` and `rank` (1 for the nearest).
     """
-    tie_break = tie_break or []
-    dims = 3 if metric == SPHERE else 2
-    p_vec = _embedding(metric, F.col("p_lat"), F.col("p_lon"))
-    s_vec = _embedding(metric, F.col("s_lat"), F.col("s_lon"))
-    pts = points.select(*point_key, "p_lat", "p_lon", *[v.alias(f"pv{i}") for i, v in enumerate(p_vec)])
-    sts = sites.select("*", *[v.alias(f"sv{i}") for i, v in enumerate(s_vec)])
-    site_cols = [c for c in sites.columns]
-
-    # One pass over both sides: the extent that ends the search, and the sites' spread
-    # and count, from which the first cell size is chosen so a block holds about k sites.
-    p_abs = F.greatest(*[F.abs(f"pv{i}") for i in range(dims)])
-    s_abs = F.greatest(*[F.abs(f"sv{i}") for i in range(dims)])
-    p_stats = pts.agg(F.max(p_abs).alias("e")).first()
-    s_stats = sts.agg(F.max(s_abs).alias("e"), F.count(F.lit(1)).alias("n"),
-                      *[(F.max(f"sv{i}") - F.min(f"sv{i}")).alias(f"w{i}") for i in range(dims)]).first()
-    n_sites = int(s_stats["n"] or 0)
-    extent = max(float(p_stats["e"] or 0.0), float(s_stats["e"] or 0.0), 1e-6)
-    spread = max([float(s_stats[f"w{i}"] or 0.0) for i in range(dims)] + [1e-6])
-    if k is not None and k >= n_sites:
-        k = None  # every site is wanted: one exhaustive round
-    if cell is not None:
-        size = cell
-    elif k is None or n_sites == 0:
-        size = 2.0 * extent + 1.0
-    else:
-        size = max(spread * min(1.0, (k / n_sites) ** 0.5) / 2.0, 1e-6)
-    order = [F.col("distance"), *[F.col(c) for c in tie_break]]
-    rank_fn = F.rank() if with_ties else F.row_number()
-    offsets = F.array(*[
-        F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)])
-        for off in itertools.product((-1, 0, 1), repeat=dims)
-    ])
-
-    results = []
-    pending = pts
-    while True:
-        final = k is None or size >= 2.0 * extent + 1.0
-        if final:
-            size = 2.0 * extent + 1.0
-        cells = [F.floor(F.col(f"pv{i}") / size).cast("long") for i in range(dims)]
-        # Distance from the point to the nearest face of its 3^D block of cells.
-        faces = []
-        for i in range(dims):
-            c = F.floor(F.col(f"pv{i}") / size)
-            faces.append(F.least(F.col(f"pv{i}") - (c - 1) * size, (c + 2) * size - F.col(f"pv{i}")))
-        probe = (
-            pending.select("*", F.least(*faces).alias("face") if dims > 1 else faces[0].alias("face"),
-                           *[x.alias(f"pc{i}") for i, x in enumerate(cells)])
-            .select("*", F.explode(offsets).alias("off"))
-            .select(*point_key, "p_lat", "p_lon", *[f"pv{i}" for i in range(dims)], "face",
-                    *[(F.col(f"pc{i}") + F.col(f"off.o{i}")).alias(f"g{i}") for i in range(dims)])
-        )
-        keyed_sites = sts.select("*", *[F.floor(F.col(f"sv{i}") / size).cast("long").alias(f"g{i}")
-                                        for i in range(dims)])
-        pairs = probe.join(keyed_sites, [f"g{i}" for i in range(dims)])
-        grid = F.sqrt(sum((F.col(f"pv{i}") - F.col(f"sv{i}")) * (F.col(f"pv{i}") - F.col(f"sv{i}"))
-                          for i in range(dims)))
-        pairs = pairs.select(
-            *point_key, "face", *site_cols,
-            _distance(metric, F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon")).alias("distance"),
-            grid.alias("grid"),
-        )
-        w = Window.partitionBy(*point_key).orderBy(*order)
-        ranked = pairs.withColumn("rank", rank_fn.over(w))
-        if k is not None:
-            ranked = ranked.where(F.col("rank") <= k)
-        if final:
-            results.append(ranked.drop("face", "grid"))
-            break
-        verdict = (
-            ranked.groupBy(*point_key)
-            .agg(F.count(F.lit(1)).alias("n"), F.max("grid").alias("far"), F.first("face").alias("face"))
-            .select(*point_key, ((F.col("n") >= k) & (F.col("far") < F.col("face") - EPSILON)).alias("ok"))
-        )
-        verdict = cut_lineage(verdict)
-        settled = verdict.where("ok").select(*point_key)
-        results.append(ranked.join(settled, point_key, "left_semi").drop("face", "grid"))
-        pending = cut_lineage(pending.join(verdict.where("ok"), point_key, "left_anti"))
-        if pending.isEmpty():
-            break
-        size *= growth
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    names = [f"v{i}" for i in range(3 if metric == SPHERE else 2)]
+    pts = points.select(*point_key, "p_lat", "p_lon", *(v.alias(n) for n, v in zip(names, _embedding(metric, F.col("p_lat"), F.col("p_lon")))))
+    sts = sites.select("*", *(v.alias(n) for n, v in zip(names, _embedding(metric, F.col("s_lat"), F.col("s_lon")))))
+    n_sites = sts.count()
+    sample = sts.select(*names).sample(min(1.0, SAMPLE_SITES / max(n_sites, 1)), seed=1).toPandas().to_numpy(float)
+    tree = _tree(sample, min(LEVELS, max(0, int(np.log2(max(n_sites, 1) / k)))))
+
+    def in_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.boxes(_vectors(batch, names)))], [*batch.schema.names, "box"])
+
+    box = T.StructField("box", T.LongType())
+    boxed = sts.mapInArrow(in_boxes, T.StructType([*sts.schema.fields, box]))
+    known = boxed.groupBy("box").agg(*(F.min(n) for n in names), *(F.max(n) for n in names), F.count(F.lit(1))).toPandas().to_numpy(float)
+    d = len(names)
+    boxes = Boxes(known[:, 0].astype(np.int64), known[:, 1:d + 1], known[:, d + 1:2 * d + 1], known[:, -1].astype(np.int64))
+    at_once = max(1, DISTANCES_AT_ONCE // max(len(known), 1))
+
+    def to_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch) if len(boxes.number) else 0, at_once):
+                part = batch.slice(start, at_once)
+                row, place = _near_boxes(_vectors(part, names), boxes, k)
+                yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, pa.array(boxes.number[place])], [*batch.schema.names, "box"])
+
+    probes = pts.mapInArrow(to_boxes, T.StructType([*pts.schema.fields, box])).drop(*names)
+    distance = _distance(metric, F.col("p_lat"), F.col("p_lon"), F.col("s_lat"), F.col("s_lon"))
+    pairs = probes.join(boxed.drop(*names), "box").select(*point_key, *sites.columns, distance.alias("distance"))
+    order = Window.partitionBy(*point_key).orderBy("distance", *(tie_break or []))
+    return pairs.withColumn("rank", (F.rank() if with_ties else F.row_number()).over(order)).where(F.col("rank") <= k)
