@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import station_of_file
@@ -52,6 +52,16 @@ def latest_attempt(fetch_log: DataFrame, key: str) -> DataFrame:
     )
 
 
+def validity_intervals(fetch_log: DataFrame) -> DataFrame:
+    """Each attempt with the time from which on it was its file's latest, and the time until then (null: still).
+
+    Columns: station_id, source_file, fetched_at (the start), valid_until and reason (null when sound).
+    """
+    following = F.lead("fetched_at").over(Window.partitionBy("file_name").orderBy("fetched_at"))
+    return fetch_log.select(station_of_file("file_name").alias("station_id"), F.col("file_name").alias("source_file"), "fetched_at",
+                            following.alias("valid_until"), failure_reason().alias("reason"))
+
+
 def sound_latest_files(fetch_log: DataFrame) -> DataFrame:
     """Files whose latest download is sound: station_id, source_file, fetched_at."""
     return (

@@ -182,6 +182,10 @@ WITH last_fetch AS (
 
 LOAD_OBSERVATIONS_SQL = CLASSIFIED_SQL + "SELECT * FROM observations"
 
+#: The table as it stood at {as_of}.
+OBSERVATIONS_AS_OF_SQL = LOAD_OBSERVATIONS_SQL.replace("{", "{{").replace("}", "}}").replace(
+    "FROM fetch_log)", "FROM fetch_log WHERE fetched_at <= TIMESTAMP '{as_of}')")
+
 OBSERVATION_LINE_REJECTS_SQL = CLASSIFIED_SQL + """
 SELECT source_file, fetched_at, id, raw_date AS date, element, raw_data_value AS data_value, reason
 FROM reasoned WHERE reason IS NOT NULL

@@ -75,3 +75,14 @@ def test_history_keeps_superseded_downloads(spark, sf_small):
         "SELECT station_id, id, date_value AS date", "SELECT station_id, fetched_at, id, date_value AS date") + "SELECT * FROM observations"
     for _ in range(2):
         assert_same_rows(observation_table.observation_history(spark, sf_small), duck_for(sf_small), sql)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_past_times_equal_a_load_of_what_was_known(spark, request, which):
+    folder = request.getfixturevalue(which)
+    counts = []
+    for as_of in ("2020-01-01 00:00:00", "2024-09-01 00:00:00", "2024-11-15 12:00:00", "2030-01-01 00:00:00"):
+        got = observation_table.observations_as_of(spark, folder, as_of)
+        counts.append(assert_same_rows(got, duck_for(folder), loads.OBSERVATIONS_AS_OF_SQL.format(as_of=as_of)))
+    assert counts[0] == 0 < counts[1] != counts[3]
+    assert assert_same_rows(got, duck_for(folder), loads.LOAD_OBSERVATIONS_SQL) == counts[3]
