@@ -81,8 +81,11 @@ def in_parts(batches: Iterable[pa.RecordBatch], column: str, part_bytes: int = 4
             yield batch.slice(k, rows)
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """Longest runs of bytes marked in `word_bytes`; a row's end also ends a word."""
+def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, alone: np.ndarray | None = None) -> Words:
+    """Longest runs of bytes marked in `word_bytes`; a row's end also ends a word.
+
+    `alone` marks the first bytes of characters that are words by themselves.
+    """
     if not len(data):
         none = np.empty(0, np.int64)
         return Words(none, none, np.zeros(len(bounds), np.int64))
@@ -93,6 +96,13 @@ def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     closes[:-1] &= ~inside[1:]
     begins[breaks] = inside[breaks]
     closes[breaks - 1] = inside[breaks - 1]
+    if alone is not None and alone.any():
+        first = np.flatnonzero(alone)
+        after = first + np.where(data[first] >= 0xF0, 4, 3)
+        edges = np.concatenate((first, after[after < len(data)]))
+        begins[edges] = inside[edges]
+        edges = edges[edges > 0]
+        closes[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(begins)
     return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds))
 

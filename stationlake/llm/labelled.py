@@ -53,5 +53,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
     for value in (0, 1):
         chosen = chosen.unionByName(known.where(learn & (F.col("label") == value)).orderBy("place").limit(rows_per_class))
     chosen = F.broadcast(chosen)
-    return cut_lineage(docs.join(chosen, docs["doc_id"].cast("long") == chosen["sample_id"])
-                       .select(F.coalesce(docs["text"], F.lit("")).alias("text"), "label", learn.alias("learn"), "place"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return cut_lineage(texts.join(chosen, F.col("doc_id") == F.col("sample_id"))
+                       .select("text", "label", learn.alias("learn"), "place"))

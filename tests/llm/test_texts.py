@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from stationlake.llm import byte_bpe, decontamination, licenses, minhash, simhash, token_spans
 from stationlake.llm.batches import hash_word
+from stationlake.llm.labelled import labelled_sample
 
 SCHEMA = "doc_id long, text string, score double, fingerprint string"
 
@@ -114,6 +118,19 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (None, three), (5, four)], key=str)
 
 
+def test_clashing_columns_do_not_change_what_is_kept(spark):
+    """The operators that keep documents, over documents with columns named like their own."""
+    names = ["kept_id", "kept_key", "repeated", "row", "fingerprint", "leaking_id", "label", "place", "learn", "sample_id"]
+    text = " ".join(f"oak{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "elm")], "doc_id long, text string").select("*", *(F.lit(k).alias(n) for k, n in enumerate(names)))
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+    seen = decontamination.drop_leaking(docs, spark.createDataFrame([(5, text)], "item_id long, text string"))
+    assert seen.columns == docs.columns and [r["doc_id"] for r in seen.collect()] == [3]
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id long, quality int")
+    assert labelled_sample(docs, labels, "quality", 10, 10).count() == 3
+
+
 def reference_encoding(path):
     own = byte_bpe.load_encoding(path)
     return tiktoken.Encoding("whole", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=own._mergeable_ranks, special_tokens={})
@@ -187,7 +204,7 @@ def test_license_notices(spark):
 
 
 def words_of(text):
-    return re.findall(r"[a-z0-9\x80-\U0010FFFF]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return re.findall(r"[a-z0-9\x80-\u07FF]+|[\u0800-\U0010FFFF]", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
 def plain_leaks(docs, items):
@@ -196,7 +213,7 @@ def plain_leaks(docs, items):
     for item_id, item in items:
         b = words_of(item)
         length = min(decontamination.STRETCH_WORDS, len(b))
-        for doc_id, text in docs if len(b) >= decontamination.SPAN else ():
+        for doc_id, text in docs if b else ():
             a = words_of(text)
             for shift in range(length - len(b), len(a) - length + 1):
                 low, high = max(0, -shift), min(len(b), len(a) - shift)
@@ -231,6 +248,35 @@ def test_leaks_with_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == plain_leaks(docs, items)
 
 
+def test_leaks_of_short_and_unspaced_items(spark):
+    """Made-up items of one to eight words, whole and with one word replaced at each place, and sentences without spaces."""
+    items = [(n, " ".join(f"item{n}word{k}" for k in range(n))) for n in range(1, 9)]
+    items += [(20, "我们今天去北京看长城然后回家吃饭"), (21, "昨日は雨でした"), (22, "same " * 6), (23, "...")]
+    docs = [(0, "nothing here"), (1, "大家好，" + items[8][1] + "吧。昨日は雪でした"), (2, "same " * 50)]
+    for n, item in items[:8]:
+        for k in range(-1, n):
+            words = [word if j != k else "other" for j, word in enumerate(item.split())]
+            docs.append((len(docs), " ".join(("before", *words, "after") if k % 2 else words)))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert got == plain_leaks(docs, items) and {(1, 20), (1, 21), (2, 22)} <= got
+    kept = decontamination.drop_leaking(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"] for r in kept.collect()} == {d for d, _ in docs} - {d for d, i in got if len(words_of(dict(items)[i])) >= 5}
+
+
+def test_repeated_words_cost_no_more_than_their_alignments():
+    """A text of one word, 20,000 times, against an item of the same word 300 times."""
+    passages = decontamination._passages([(7, "word " * 300)], 1)
+    data = np.frombuffer(b"word " * 20_000, np.uint8)
+    words, first = decontamination._hashed_words(data, np.array([0, len(data)]))
+    tracemalloc.start()
+    begun = time.process_time()
+    found = list(decontamination._overlaps(passages, words, first))
+    assert time.process_time() - begun < 10 and tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert max(equal for _, _, equal, _ in found) == 300 and len(found) >= 19_701
+
+
 def test_leaks_without_rows(spark, docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_leaks(docs, benchmark).count() == 0
