@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.operators import regions
 from stationlake.plans import geo, loads, observation_table, reports, timeseries
 from stationlake.session import table_path
 from stationlake.sinks.parts import add_part
@@ -254,6 +256,27 @@ def test_filter_in_region_matches_plain_check(spark, sf_small):
     assert got == _inside_region(spark, sf_small, "DE") and got
 
 
+def test_fine_outlines_take_room_for_their_edges_only(spark):
+    """An invented coast of 4,000 points with a lake, an open ring, and points on corners and edges."""
+    def ring(n, size, waves):
+        turns = [2 * math.pi * k / n for k in range(n)]
+        return [(round(10 + size * math.cos(t) * (1 + 0.2 * math.sin(waves * t)), 6), round(50 + size * math.sin(t), 6)) for t in turns]
+
+    coast, lake = ring(4000, 5, 40), ring(300, 1, 5)
+    square = [(20.0, 40.0), (22.0, 40.0), (22.0, 42.0), (20.0, 42.0), (20.0, 40.0)]
+    schema = "region string, piece int, rings array<array<struct<lon: double, lat: double>>>"
+    outlines = spark.createDataFrame([("AA", 1, [coast, lake]), ("BB", 1, [square]), ("BB", 2, [[(1.0, 1.0)]])], schema)
+    strips, _ = regions.edge_strips(outlines)
+    held = strips.select(F.sum(F.size(F.flatten("edges")))).first()[0]
+    assert held <= 2.1 * (len(coast) + len(lake) + len(square))
+    rng = random.Random(2)
+    spots = [(rng.uniform(4, 16), rng.uniform(44, 56)) for _ in range(300)] + coast[::500] + lake[::50] + square + [(21.0, 41.0), (20.0, 41.0), (21.0, 40.0), (1.0, 1.0)]
+    points = spark.createDataFrame([(n, lat, lon) for n, (lon, lat) in enumerate(spots)], "n int, latitude double, longitude double")
+    got = {(r["n"], r["region"]) for r in regions.points_in_regions(points, outlines).collect()}
+    shapes = [(region, [[{"lon": x, "lat": y} for x, y in points] for points in rings]) for region, rings in (("AA", [coast, lake]), ("BB", [square]))]
+    assert got == {(n, region) for n, (x, y) in enumerate(spots) for region, rings in shapes if _inside(x, y, rings)} and len(got) > 100
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_values_of_a_region(spark, request, which):
     input_dir = request.getfixturevalue(which)
