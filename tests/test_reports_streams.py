@@ -185,6 +185,7 @@ STREAMS = [
     (streams.stream_daily_median, timeseries.DAILY_MEDIAN_SQL),
     (streams.stream_latest_reading, streams.STREAM_LATEST_READING_SQL),
     (streams.stream_fetch_failures, streams.STREAM_FETCH_FAILURES_SQL),
+    (streams.stream_overdue_stations, streams.STREAM_OVERDUE_STATIONS_SQL),
     (streams.stream_observation_ingest, loads.LOAD_OBSERVATIONS_SQL),
 ]
 
