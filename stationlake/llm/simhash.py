@@ -174,7 +174,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     match = docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_key"])
     once = docs.join(kept.where("not repeated"), match, "left_semi")
-    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"))
-    match = F.col("row.doc_id").cast("long").eqNullSafe(kept["kept_id"]) & (F.xxhash64("row.text") == kept["kept_key"])
-    repeated = rows.join(kept.where("repeated"), match).dropDuplicates(["kept_id", "kept_key"])
+    row = F.struct(*(docs[name] for name in docs.columns)).alias("row")
+    repeated = docs.join(kept.where("repeated"), match).select(row, kept["kept_id"], kept["kept_key"]).dropDuplicates(["kept_id", "kept_key"])
     return once.unionByName(repeated.select("row.*"))
