@@ -47,15 +47,16 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def readings(lines: DataFrame, elements: list[str] | None = None,
-             keep_null_values: bool = False, years: tuple[int, int] | None = None) -> DataFrame:
+             keep_null_values: bool = False, years: tuple[int, int] | None = None, unflagged: bool = False) -> DataFrame:
     """Readings of the latest downloads: station_id, date, element, value (FLOAT).
 
     Lines whose date or value does not parse are skipped; a null value is skipped too
     unless `keep_null_values`. Repeated lines each count. `elements` keeps only those
     element codes, matched exactly, and `years` only those calendar years, both included; both filters reach
-    the Parquet scan.
+    the Parquet scan. `unflagged` leaves out readings that failed a quality check.
     """
-    src = lines.select("source_file", "fetched_at", "date", "element", "data_value")
+    passed = F.col("q_flag").isNull() | (F.trim("q_flag") == "")
+    src = (lines.where(passed) if unflagged else lines).select("source_file", "fetched_at", "date", "element", "data_value")
     if elements is not None:
         src = src.where(F.col("element").isin(list(elements)))
     if years is not None:
