@@ -88,3 +88,22 @@ def element_rows(observations: DataFrame, elements: list[str]) -> DataFrame:
     return observations.where(F.col("element").isin(list(elements))).select(
         "element", "station_id", "date", F.col("data_value").alias("value")
     )
+
+
+def changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """How readings differ between two sets of loaded rows, per station and element.
+
+    A reading is a station, date and element with a value, on each side its largest. Returns station_id, element, n_same, n_changed,
+    n_added (offered only), n_removed (stored only) and max_change, the largest difference among the changed ones, else null.
+    """
+    value = F.col("data_value").cast("double")
+    nothing = F.lit(None).cast("double")
+    key = ["station_id", "date", "element"]
+    both = stored.select(*key, value.alias("old"), nothing.alias("new")).unionByName(offered.select(*key, nothing.alias("old"), value.alias("new")))
+    change = F.abs(F.col("new") - F.col("old"))
+    return (
+        both.where("old is not null or new is not null").groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .groupBy("station_id", "element")
+        .agg(F.count_if(change == 0).alias("n_same"), F.count_if(change > 0).alias("n_changed"), F.count_if(F.col("old").isNull()).alias("n_added"),
+             F.count_if(F.col("new").isNull()).alias("n_removed"), F.max(F.when(change > 0, change)).alias("max_change"))
+    )

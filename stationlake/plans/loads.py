@@ -112,6 +112,14 @@ def load_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     return observation_table.stored_observations(spark, observation_table.load(spark, input_dir))
 
 
+def _archived_lines(files: DataFrame, registry_lines: DataFrame, faults: DataFrame) -> DataFrame:
+    """Classified lines of the archive's readable files of registered stations."""
+    sound = faults.where(F.col("fault").isNull()).withColumn("station_id", station_of_file("source_file"))
+    wanted = sound.join(registry.home_station_ids(registry_lines), "station_id", "left_semi")
+    chosen = files.join(wanted, F.substring_index("path", "/", -1) == wanted["source_file"], "left_semi")
+    return observations.classify(archive.station_file_lines(chosen).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
+
+
 def load_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load from the archive's raw files; stores their stations, cities and observations, returns the last.
 
@@ -129,14 +137,17 @@ def load_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
         publish(cities.typed_cities(city_list), places["cities"])
     faults = cut_lineage(archive.station_file_faults(files))
     publish(faults.where(F.col("fault").isNotNull()), places["unreadable_files"])
-    sound = faults.where(F.col("fault").isNull()).withColumn("station_id", station_of_file("source_file"))
-    wanted = sound.join(registry.home_station_ids(registry_lines), "station_id", "left_semi")
-    chosen = files.join(wanted, F.substring_index("path", "/", -1) == wanted["source_file"], "left_semi")
-    lines = archive.station_file_lines(chosen).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
-    observation_table.write_lines(observations.classify(lines), places["observations"])
+    observation_table.write_lines(_archived_lines(files, registry_lines, faults), places["observations"])
     return observation_table.stored_observations(spark, places["observations"])
 
 
+def compare_with_archive(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What a full reload from the archive would add, change and remove, per station and element. Stores nothing."""
+    files = archive.archive_files(spark, input_dir)
+    offered = _archived_lines(files, archive.registry_lines(files), archive.station_file_faults(files))
+    return observations.changes(observations.observations_of(classified_frame(spark, input_dir)), observations.observations_of(offered))
+
+
 def prune_unreadable_stations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove stations without a readable latest download from the stored stations and observations; return them."""
     listed = cut_lineage(checks.unreadable_stations(spark, input_dir))

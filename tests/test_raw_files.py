@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pytest
 
+from stationlake.operators import observations
 from stationlake.plans import loads, observation_table
 from stationlake.session import table_path
 from stationlake.sinks.tables import read_published
@@ -62,6 +63,30 @@ def test_raw_files_load_as_in_a_plain_reading(spark, request, which):
     assert read_published(spark, table_path(spark, folder, "archive", "stations")).count() > 0
 
 
+@pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
+def test_comparison_with_archive(spark, request, which):
+    """Each side's readings are the largest values of its load; swapped sides swap what is added and removed."""
+    folder = request.getfixturevalue(which)
+    loaded = [loads.load_observations(spark, folder), loads.load_raw_files(spark, folder)]
+    old, new = ({}, {})
+    for side, frame in zip((old, new), loaded):
+        for row in frame.where("data_value is not null").collect():
+            key = row["station_id"], row["date"], row["element"]
+            side[key] = max(side.get(key, row["data_value"]), row["data_value"])
+    want = {}
+    for key in old.keys() | new.keys():
+        counts = want.setdefault((key[0], key[2]), [0, 0, 0, 0, None])
+        if key in old and key in new:
+            counts[old[key] != new[key]] += 1
+            if old[key] != new[key]:
+                counts[4] = max(counts[4] or 0, abs(old[key] - new[key]))
+        else:
+            counts[2 + (key in old)] += 1
+    assert want and {tuple(row)[:2]: list(row)[2:] for row in loads.compare_with_archive(spark, folder).collect()} == want
+    swapped = {tuple(row)[:2]: list(row)[2:] for row in observations.changes(*reversed(loaded)).collect()}
+    assert swapped == {key: [same, changed, removed, added, most] for key, (same, changed, added, removed, most) in want.items()}
+
+
 def test_files_below_a_folder(spark, sf_tiny, tmp_path):
     files = {row["path"]: bytes(row["body"]) for row in archive.archive_files(spark, sf_tiny).collect()}
     for path, body in files.items():
