@@ -1,9 +1,9 @@
 """Licence notices in documents, found through their rarest words.
 
-Every notice is posted in an index under its words that are rarest in the corpus, with their
-positions in the notice. A document's occurrences of those words are looked up, each gives the
-place where the notice would begin, the other words are compared by relative position, and the
-notice counts if its key phrase is there in full and most of the rest by weight.
+Every notice is posted in an index under the words of its key phrase that are rarest in the corpus, with
+their positions in the notice. A document's rarest licence words are looked up there, each posting gives the
+place where the notice would begin, and where all postings of a notice agree, it counts if its key
+phrase is there in full and most of the rest by weight.
 """
 
 from __future__ import annotations
@@ -62,6 +62,7 @@ WORD_BYTES[48:58] = WORD_BYTES[65:91] = WORD_BYTES[97:123] = WORD_BYTES[128:] =
 
 VOCABULARY = sorted({word for text in (*PHRASES, *(n.text for n in NOTICES)) for word in text.split()})
 ANCHORS = 2
+PLACES_AT_ONCE = 1 << 15
 LEAST_SHARE = 0.5
 
 
@@ -101,28 +102,84 @@ def word_weights(docs: DataFrame) -> dict[str, float]:
     return {word: float(np.log((total + 1) / (counts.get(k, 0) + 1)) + 1) for k, word in enumerate(VOCABULARY)}
 
 
-def _places(ids: np.ndarray, first: np.ndarray, text: str, key: str, weights: dict[str, float], least_share: float):
-    """Word positions where a notice begins, with the share of its weight that is there."""
-    words = text.split()
-    wanted = [VOCABULARY.index(word) for word in words]
-    weight = np.array([weights[word] for word in words])
-    key_words = key.split()
-    key_at = next(k for k in range(len(words)) if words[k:k + len(key_words)] == key_words)
-    in_key = range(key_at, key_at + len(key_words))
-    rarest = sorted(in_key, key=lambda k: -weight[k])[:1 if key == text else ANCHORS]
-    begins = np.unique(np.concatenate([np.flatnonzero(ids == wanted[k]) - k for k in rarest]))
-    row = np.searchsorted(first, begins + key_at, "right") - 1
-    share, whole = np.zeros(len(begins)), np.ones(len(begins), bool)
-    for k, word in enumerate(wanted):
-        at = begins + k
-        inside = (at >= first[row]) & (at < first[np.minimum(row + 1, len(first) - 1)])
-        there = inside & (ids[np.clip(at, 0, len(ids) - 1)] == word)
-        share += there * weight[k]
-        if k in in_key:
-            whole &= there
-    share /= weight.sum()
-    found = whole & (share >= least_share)
-    return begins[found], row[found], share[found]
+class PostingIndex(NamedTuple):
+    """Phrases, then notices, as rows of word ids, and for each word the rows and places where it is posted.
+
+    A template is posted under the ANCHORS rarest words of its key phrase. Postings are sorted by word; `first` holds
+    each word's first one (with the total at the end).
+    """
+
+    words: np.ndarray
+    weights: np.ndarray
+    in_key: np.ndarray
+    first: np.ndarray
+    template: np.ndarray
+    place: np.ndarray
+
+
+def posting_index(weights: dict[str, float]) -> PostingIndex:
+    """Index of PHRASES and NOTICES for given word weights."""
+    templates = [(text.split(), text.split()) for text in PHRASES] + [(n.text.split(), n.key.split()) for n in NOTICES]
+    shape = len(templates), max(len(words) for words, _ in templates)
+    ids, weight, in_key, postings = np.full(shape, -1), np.zeros(shape), np.zeros(shape, bool), []
+    for k, (words, key) in enumerate(templates):
+        ids[k, :len(words)] = [VOCABULARY.index(word) for word in words]
+        weight[k, :len(words)] = [weights[word] for word in words]
+        begin = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+        in_key[k, begin:begin + len(key)] = True
+        rarest = sorted(range(begin, begin + len(key)), key=lambda i: (-weight[k, i], i))[:ANCHORS]
+        postings += [(ids[k, i], k, i) for i in rarest]
+    word, template, place = np.array(sorted(postings)).T
+    return PostingIndex(ids, weight, in_key, np.searchsorted(word, np.arange(len(VOCABULARY) + 1)), template, place)
+
+
+def _looked_up(ids: np.ndarray, first: np.ndarray, index: PostingIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Templates and word positions where one may begin: all its postings meet there.
+
+    A file's words are looked up rarest first: only those under which a template is posted whose key phrase the file
+    has all words of.
+    """
+    at = np.flatnonzero(ids >= 0)
+    word, row = ids[at], np.searchsorted(first, at, "right") - 1
+    held = np.zeros((len(first) - 1, len(VOCABULARY)), np.float32)
+    held[row, word] = 1
+    keys = np.zeros((len(VOCABULARY), len(index.words)), np.float32)
+    for k, (words, in_key) in enumerate(zip(index.words, index.in_key)):
+        keys[words[in_key], k] = 1
+    possible = held @ keys == keys.sum(axis=0)
+    posted = np.zeros((len(index.words), len(VOCABULARY)), np.float32)
+    posted[index.template, np.repeat(np.arange(len(VOCABULARY)), np.diff(index.first))] = 1
+    rare = (possible.astype(np.float32) @ posted > 0)[row, word]
+    at, word, row = at[rare], word[rare], row[rare]
+    count = index.first[word + 1] - index.first[word]
+    posting = np.arange(count.sum()) + np.repeat(index.first[word] - np.cumsum(count) + count, count)
+    wanted = possible[np.repeat(row, count), index.template[posting]]
+    begins, template = (np.repeat(at, count) - index.place[posting])[wanted], index.template[posting][wanted]
+    width = index.words.shape[1]
+    met, times = np.unique(template * (len(ids) + width) + begins + width, return_counts=True)
+    template, begins = met // (len(ids) + width), met % (len(ids) + width) - width
+    whole = times == np.bincount(index.template)[template]
+    return template[whole], begins[whole]
+
+
+def find_templates(ids: np.ndarray, first: np.ndarray, index: PostingIndex,
+                   least_share: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Template, first word, row and share of weight of every place where a key phrase stands in full and enough of the rest.
+
+    `ids` are the places of a slice's words in VOCABULARY, or -1, and `first` is each row's first word. Places come in blocks.
+    """
+    templates, places = _looked_up(ids, first, index)
+    for k in range(0, len(templates), PLACES_AT_ONCE):
+        template, begins = templates[k:k + PLACES_AT_ONCE], places[k:k + PLACES_AT_ONCE]
+        key_at = begins + index.in_key.argmax(axis=1)[template]
+        row = np.searchsorted(first, np.maximum(key_at, 0), "right") - 1
+        at = begins[:, None] + np.arange(index.words.shape[1])
+        there = (at >= first[row][:, None]) & (at < first[row + 1][:, None])
+        there &= ids[np.clip(at, 0, len(ids) - 1)] == index.words[template]
+        there &= index.words[template] >= 0
+        share = (there * index.weights[template]).sum(axis=1) / index.weights.sum(axis=1)[template]
+        found = (there | ~index.in_key[template]).all(axis=1) & (share >= least_share)
+        yield template[found], begins[found], row[found], share[found]
 
 
 def scan_licenses(docs: DataFrame, weights: dict[str, float] | None = None, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -135,7 +192,8 @@ def scan_licenses(docs: DataFrame, weights: dict[str, float] | None = None, leas
     (labels of PHRASES), labels (those of NOTICES too; both distinct, sorted, comma-joined, empty if there are none)
     and score, the largest share of a phrase's or notice's weight that was found (0 if none). A null text is empty.
     """
-    weights = weights or word_weights(docs)
+    index = posting_index(weights or word_weights(docs))
+    labels = [*PHRASES.values(), *(notice.label for notice in NOTICES)]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches):
@@ -145,19 +203,15 @@ def scan_licenses(docs: DataFrame, weights: dict[str, float] | None = None, leas
             lowest, highest = np.full(size, np.iinfo(np.int64).max), np.full(size, -1)
             base = [set() for _ in range(size)]
             more = [set() for _ in range(size)]
-            for phrase, label in PHRASES.items() if len(ids) else ():
-                begins, row, _ = _places(ids, words.first, phrase, phrase, weights, 1 - 1e-9)
+            for template, begins, row, share in find_templates(ids, words.first, index, least_share):
+                np.maximum.at(score, row, share)
+                is_base = template < len(PHRASES)
+                for k, t in np.unique(np.stack((row, template)), axis=1).T.tolist():
+                    (base if t < len(PHRASES) else more)[k].add(labels[t])
+                begins, row = begins[is_base], row[is_base]
                 n_base += np.bincount(row, minlength=size)
                 np.minimum.at(lowest, row, begins - words.first[row])
                 np.maximum.at(highest, row, begins - words.first[row])
-                score[row] = 1
-                for k in set(row.tolist()):
-                    base[k].add(label)
-            for notice in NOTICES if len(ids) else ():
-                _, row, share = _places(ids, words.first, notice.text, notice.key, weights, least_share)
-                np.maximum.at(score, row, share)
-                for k in set(row.tolist()):
-                    more[k].add(notice.label)
             none = n_base == 0
             yield pa.RecordBatch.from_arrays([
                 rows.column("doc_id"), pa.array(np.diff(words.first).astype(np.int64)), pa.array(n_base),

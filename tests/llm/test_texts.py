@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 import tracemalloc
@@ -203,6 +204,42 @@ def test_license_notices(spark):
     assert rows[2]["score"] == 0 and rows[1]["score"] == pytest.approx(1)
 
 
+def plain_notices(text, weights, least=licenses.LEAST_SHARE):
+    """Labels and best share by comparing every phrase and notice with every place of a text."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    labels, best = set(), 0.0
+    for label, notice, key in [*((label, phrase, phrase) for phrase, label in licenses.PHRASES.items()), *licenses.NOTICES]:
+        notice, key = notice.split(), key.split()
+        place = next(k for k in range(len(notice)) if notice[k:k + len(key)] == key)
+        for k in range(len(words)):
+            if words[k:k + len(key)] == key:
+                there = [0 <= k - place + i < len(words) and words[k - place + i] == word for i, word in enumerate(notice)]
+                share = sum(weights[word] for word, found in zip(notice, there) if found) / sum(weights[word] for word in notice)
+                if share >= least:
+                    labels.add(label)
+                    best = max(best, share)
+    return ",".join(sorted(labels)), best
+
+
+def test_notices_match_a_comparison_of_every_place(spark, docs, odd_docs):
+    """Invented texts hold notices whole, cut at either end, with words changed, and side by side."""
+    rng = random.Random(11)
+    texts = [""]
+    for _ in range(300):
+        parts = []
+        for _ in range(rng.randrange(1, 4)):
+            words = rng.choice([*licenses.PHRASES, *(notice.text for notice in licenses.NOTICES)]).split()
+            words = words[rng.choice([0, 0, 1, 3]):len(words) - rng.choice([0, 0, 1, 2])]
+            parts += [rng.choice(licenses.VOCABULARY) if rng.random() < 0.05 else word for word in words]
+        texts.append(" ".join(parts))
+    made_up = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for frame in (made_up, docs, odd_docs):
+        weights = licenses.word_weights(frame)
+        found = sorted(((row["doc_id"] or -1, row["labels"], round(row["score"], 9)) for row in licenses.scan_licenses(frame, weights).collect()))
+        want = ((row["doc_id"] or -1, *plain_notices(row["text"], weights)) for row in frame.collect())
+        assert found == sorted((doc_id, labels, round(share, 9)) for doc_id, labels, share in want)
+
+
 def words_of(text):
     return re.findall(r"[a-z0-9\x80-\u07FF]+|[\u0800-\U0010FFFF]", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
