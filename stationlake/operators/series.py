@@ -228,17 +228,9 @@ def approx_distinct_stations(readings: DataFrame, rsd: float = 0.01) -> DataFram
 def monthly_normals(readings: DataFrame, start_year: int = 1961, end_year: int = 1990) -> DataFrame:
     """Mean and spread per station and month of the year over a baseline period."""
     value = F.col("value").cast("double")
-    return (
-        readings.where(year_span("date", start_year, end_year))
-        .groupBy("station_id", F.month("date").alias("month"), F.year("date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
-        .groupBy("station_id", "month")
-        .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_years"), F.sum("total").alias("total"), F.sum("squares").alias("squares"))
-        .select("station_id", "month", (F.col("total") / F.col("n_readings")).alias("mean_tmax"),
-                F.when(F.col("n_readings") > 1, F.sqrt(F.greatest(F.lit(0.0), (
-                    F.col("squares") - F.col("total") * F.col("total") / F.col("n_readings")) / (F.col("n_readings") - 1))))
-                .alias("sd_tmax"), "n_readings", "n_years")
-    )
+    return readings.where(year_span("date", start_year, end_year)).groupBy("station_id", F.month("date").alias("month")).agg(
+        F.avg(value).alias("mean_tmax"), F.stddev_samp(value).alias("sd_tmax"), F.count(F.lit(1)).alias("n_readings"),
+        F.count_distinct(F.year("date")).alias("n_years"))
 
 
 def monthly_anomalies(readings: DataFrame, start_year: int = 1961, end_year: int = 1990) -> DataFrame:

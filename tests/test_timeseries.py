@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.operators.series import monthly_normals
 from stationlake.plans import timeseries as ts
 
 from conftest import assert_same_rows, duck_for
@@ -99,3 +102,9 @@ def test_approx_distinct_stations_close(spark, sf_small):
     assert joined
     for row in joined:
         assert abs(row["n_stations"] - row["exact"]) <= 0.05 * row["exact"]
+
+
+def test_equal_readings_have_no_spread(spark):
+    rows = [("S", datetime.date(1961 + k % 30, 7, 1 + k // 30), 12.3) for k in range(900)] + [("T", datetime.date(1970, 1, 1), 5.0)]
+    found = monthly_normals(spark.createDataFrame(rows, "station_id string, date date, value float").repartition(5)).collect()
+    assert {(row["station_id"], row["sd_tmax"], row["n_readings"], row["n_years"]) for row in found} == {("S", 0.0, 900, 30), ("T", None, 1, 1)}
