@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/([^?#]*)"
+#: Top-level domains that some list holds are remembered by hash slots, so that captures meet the lists under no others.
+SLOTS = 4096
 
 
 def url_host(url: Column) -> Column:
@@ -61,10 +63,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return a row.
     """
     intervals = listed_intervals(entries)
-    depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
+    pattern = F.col("pattern")
+    one_label = ~pattern.contains(".") & ~pattern.contains("/")
+    slot = F.pmod(F.xxhash64(pattern), F.lit(SLOTS))
+    depth, listed = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1), F.collect_set(F.when(one_label, slot))).first()
     captures = captures.select("page_id", "url", "fetched_at")
     judged = (captures.where("fetched_at is not null").distinct()
-              .withColumn("pattern", F.explode(_patterns(F.col("url"), depth)))
+              .withColumn("pattern", F.explode(_patterns(F.col("url"), depth or 0)))
+              .where(~one_label | slot.isin(listed))
               .join(intervals, "pattern")
               .where((F.col("fetched_at") >= F.col("listed_from"))
                      & (F.col("listed_to").isNull() | (F.col("fetched_at") < F.col("listed_to"))))
