@@ -22,7 +22,7 @@ from stationlake.llm.labelled import Calibration, calibrate, labelled_sample
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
-#: Bounds of what is learned from: rows of each label, characters of each, and rows for the calibration.
+#: Bounds of what is learned from: rows of each label, characters of each (by default), and rows for the calibration.
 ROWS_PER_CLASS = 2_500
 PIECE_CHARS = 2_000
 CALIBRATION_ROWS = 8_000
@@ -61,15 +61,19 @@ def _features(texts: Iterable[str | None], compressors: list[zstandard.ZstdCompr
     return np.array(rows, float).reshape(-1, 5)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", piece_chars: int | None = PIECE_CHARS) -> QualityModel:
     """Learn from the labelled rows of `labels` (doc_id and a column of 0 or 1) and their texts in `docs`.
 
-    The sample is bounded by ROWS_PER_CLASS, PIECE_CHARS and CALIBRATION_ROWS. If texts of one label are missing, every
+    The sample is bounded by ROWS_PER_CLASS and CALIBRATION_ROWS. The dictionaries learn from `piece_chars` consecutive characters
+    of each text, begun anywhere in it, or from whole texts if that is None. If texts of one label are missing, every
     text later scores the share of good rows, or 1 without any rows.
     """
     sample = labelled_sample(docs, labels, label, ROWS_PER_CLASS, CALIBRATION_ROWS)
-    begin = F.pmod(F.col("place"), F.greatest(F.length("text") - PIECE_CHARS, F.lit(1))).cast("int") + 1
-    pieces = sample.where("learn and text != ''").select("label", F.substring("text", begin, F.lit(PIECE_CHARS)).alias("piece"), "place")
+    piece = F.col("text")
+    if piece_chars:
+        begin = F.pmod(F.col("place"), F.greatest(F.length("text") - piece_chars, F.lit(1))).cast("int") + 1
+        piece = F.substring("text", begin, F.lit(piece_chars))
+    pieces = sample.where("learn and text != ''").select("label", piece.alias("piece"), "place")
     texts = {0: [], 1: []}
     for row in sorted(pieces.collect(), key=lambda row: row["place"]):
         texts[row["label"]].append(row["piece"].encode())

@@ -40,10 +40,9 @@ WIDE_PARTING_COST = -3.0
 #: Character classes of the model: 0 for what is no letter, a-z, U+00DF-U+00FF, and 59 for other letters.
 CLASSES = 60
 
-#: Bounds of what is learned from: rows of each label, rows for the calibration, words of the lexicon.
+#: Bounds of what is learned from: rows of each label, and rows for the calibration.
 ROWS_PER_CLASS = 3_000
 CALIBRATION_ROWS = 8_000
-LEXICON_WORDS = 20_000
 #: A word weighs as much as its log-odds are at least, this many standard errors below the estimate (and at least LEAST_ODDS).
 CAUTION = 1.0
 LEAST_ODDS = 2.0
@@ -250,7 +249,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     toxic, clean = (x or 0 for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     seen_toxic, seen_clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(seen_toxic / seen_clean * F.lit((clean + 1) / (toxic + 1))) - CAUTION * F.sqrt(1 / seen_toxic + 1 / seen_clean)
-    lexicon = counts.select("word", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS).orderBy(F.desc("odds"), "word").limit(LEXICON_WORDS).collect()
+    lexicon = counts.select("word", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS).collect()
     by_hash = sorted((row["word"] % (1 << 64), row["odds"]) for row in lexicon)
     words, weights = np.array([h for h, _ in by_hash], np.uint64), np.array([w for _, w in by_hash], float)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -21,7 +22,8 @@ def test_held_out_accuracy(spark, sf_small, job, label):
     assert sum(r["predicted"] == r[label] for r in rows) >= 0.9 * len(rows)
 
 
-@pytest.mark.parametrize(("fit", "score", "label"), [(fit_quality, quality_score, "quality"), (fit_toxicity, toxicity_score, "toxic")])
+@pytest.mark.parametrize(("fit", "score", "label"), [(fit_quality, quality_score, "quality"),
+                                                      (partial(fit_quality, piece_chars=None), quality_score, "quality"), (fit_toxicity, toxicity_score, "toxic")])
 def test_odd_texts_and_missing_labels(spark, fit, score, label):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 200_000), (None, "a b"), (3, "again"), (4, "é à ü " * 9)], "doc_id long, text string")
     for rows in ([], [(1, 1), (2, 1)], [(3, 0), (4, 1), (99, None), (None, 1)]):
