@@ -1,11 +1,13 @@
 """Checks on raw observation lines: repeated lines, late revisions and orphan files.
 
-Every check aggregates partially before it shuffles, so the work per key is bounded
-by distinct keys even when one file holds a large share of all lines.
+Counts per file are aggregated partially before they are shuffled. Lines that differ nearly all are
+shuffled first instead, over a number of tasks that follows theirs, so that no task holds more as tables grow.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,23 @@ from stationlake.operators.joins import bounded_side
 
 LINE_COLUMNS = ["source_file", "fetched_at", "id", "date", "element", "data_value",
                 "m_flag", "q_flag", "s_flag", "obs_time"]
+#: Lines that one task compares, on average.
+LINES_PER_TASK = 500_000
+
+
+def _tasks(n_lines: int | None) -> int:
+    return max(1, ceil((n_lines or 0) / LINES_PER_TASK))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Downloads holding exact repeated lines: source_file, fetched_at, n_lines, n_repeats.
 
     Lines are counted per distinct content first (nulls compare equal in grouping),
-    then per download.
+    then per download. The years of a download are shuffled in the order of the file, in which lines compress best.
     """
-    distinct_lines = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    years = lines.select(*LINE_COLUMNS, F.substring("date", 1, 4).alias("year")).repartition(
+        _tasks(lines.count()), "source_file", "fetched_at", "year")
+    distinct_lines = years.groupBy(*LINE_COLUMNS, "year").agg(F.count(F.lit(1)).alias("n"))
     return (
         distinct_lines.groupBy("source_file", "fetched_at")
         .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"))
@@ -40,8 +50,9 @@ def conflicting_revisions(lines: DataFrame) -> DataFrame:
     before the rest is shuffled, once for both aggregates.
     """
     repeated = bounded_side(
-        lines.groupBy("source_file").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-        .where(F.col("first") != F.col("last")).select("source_file"))
+        lines.groupBy("source_file").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("first") != F.col("last")).select("source_file", "n"))
+    tasks = _tasks(repeated.agg(F.sum("n")).first()[0])
     per_download = (
         lines.join(repeated, "source_file", "left_semi").select(
             "source_file", "fetched_at",
@@ -49,7 +60,7 @@ def conflicting_revisions(lines: DataFrame) -> DataFrame:
             parse_number("data_value").alias("value"),
         )
         .where(F.col("date").isNotNull() & F.col("value").isNotNull())
-        .repartition("source_file", "date", "element")
+        .repartition(tasks, "source_file", "date", "element")
         .groupBy("source_file", "date", "element", "fetched_at")
         .agg(F.max("value").alias("value"))
     )

@@ -30,6 +30,17 @@ def test_arrived_downloads_are_applied_once(spark, sf_tiny, monkeypatch):
     assert len(applied) == 1 and applied[0] > 0
 
 
+@pytest.mark.parametrize("report, want", [
+    (lines.conflicting_revisions, [("A", datetime.date(2024, 1, 1), "TMAX", 10.0, 11.0, 2)]),
+    (lines.repeated_lines, [("A.csv.gz", SECOND, 3, 1)]),
+])
+def test_number_of_tasks_follows_the_lines(spark, monkeypatch, report, want):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 1)
+    got = report(spark.createDataFrame(LINES, LINES_SCHEMA))
+    assert [tuple(row) for row in got.collect()] == want
+    assert "RepartitionByExpression" in _plan(got) and ", 5" in _plan(got)
+
+
 def _days(spark):
     """Made-up readings of two stations, on the last day of a leap year and days of one month, one of them twice."""
     rows = [("A", "2024-12-31", 1.0), ("A", "2024-12-31", 3.0), ("B", "2024-12-31", 5.0), ("A", "2024-12-01", 2.5)]
