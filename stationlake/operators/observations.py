@@ -27,11 +27,11 @@ def loadable_downloads(fetch_log: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def reject_reason():
-    """Why a line of a loadable download is quarantined; null when it loads."""
+    """Why a line with typed and raw fields is quarantined; null when it loads."""
     return (
-        F.when(F.col("id").isNull() | F.col("date").isNull() | F.col("element").isNull(), "null_field")
-        .when(parse_compact_date("date").isNull(), "bad_date")
-        .when(F.col("data_value").isNotNull() & ~is_number_text("data_value"), "bad_value")
+        F.when(F.col("id").isNull() | F.col("raw_date").isNull() | F.col("element").isNull(), "null_field")
+        .when(F.col("date").isNull(), "bad_date")
+        .when(F.col("value").isNull() & F.col("raw_data_value").isNotNull() & ~is_number_text("raw_data_value"), "bad_value")
     )
 
 
@@ -49,18 +49,21 @@ def classified_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Typed fields and reject reason of every line, in the columns of `classified_lines`."""
-    return lines.select(
+    """Typed fields and reject reason of every line, in the columns of `classified_lines`.
+
+    The reason is told from the typed fields, so that no text is parsed twice.
+    """
+    typed = lines.select(
         station_of_file("source_file").alias("station_id"),
         "id",
-        parse_compact_date("date").alias("date_value"),
+        parse_compact_date("date").alias("date"),
         "element",
         parse_number("data_value").alias("value"),
         "source_file", "fetched_at",
         F.col("date").alias("raw_date"),
         F.col("data_value").alias("raw_data_value"),
-        reject_reason().alias("reason"),
-    ).withColumnRenamed("date_value", "date")
+    )
+    return typed.withColumn("reason", reject_reason())
 
 
 def observations_of(classified: DataFrame) -> DataFrame:

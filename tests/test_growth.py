@@ -41,6 +41,12 @@ def test_number_of_tasks_follows_the_lines(spark, monkeypatch, report, want):
     assert "RepartitionByExpression" in _plan(got) and ", 5" in _plan(got)
 
 
+def test_dates_of_lines_are_parsed_once(spark):
+    typed = observations.classify(spark.createDataFrame(LINES, LINES_SCHEMA))
+    assert _plan(typed).count("RLIKE(date") == 1
+    assert typed.where("reason is null").count() == len(LINES)
+
+
 def _days(spark):
     """Made-up readings of two stations, on the last day of a leap year and days of one month, one of them twice."""
     rows = [("A", "2024-12-31", 1.0), ("A", "2024-12-31", 3.0), ("B", "2024-12-31", 5.0), ("A", "2024-12-01", 2.5)]
