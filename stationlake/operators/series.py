@@ -8,7 +8,10 @@ bounds a window partition by the number of calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators.readings import year_span
@@ -153,24 +156,37 @@ def tmax_below_tmin(readings: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_records(readings: DataFrame) -> DataFrame:
+#: Numbers whose bits are the days of a year.
+DAY_WORDS = [f"days{i}" for i in range(6)]
+#: Tasks that the sketches of all elements and years are spread over.
+SKETCH_TASKS = 128
+
+
+def _day_bits() -> list[Column]:
+    """The six numbers in which only the bit of column `day` is set; days count from 0."""
+    bit = F.expr("shiftleft(1L, day % 64)")
+    return [F.when(F.floor(F.col("day") / 64) == i, bit).otherwise(F.lit(0).cast("long")) for i in range(len(DAY_WORDS))]
+
+
+def _yearly_days(readings: DataFrame) -> DataFrame:
     """Reported days, readings, first and last date per station, element and year.
 
     The days of a year are bits of six numbers, so that partial results combine to one row for each
     year before they are shuffled.
     """
-    words = [f"days{i}" for i in range(6)]
-    bit = F.expr("shiftleft(1L, day % 64)")
     return (
         readings.select("station_id", "element", "date", F.year("date").alias("year"), (F.dayofyear("date") - 1).alias("day"))
         .groupBy("station_id", "element", "year")
         .agg(F.count(F.lit(1)).alias("n_readings"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-             *(F.bit_or(F.when(F.floor(F.col("day") / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(word) for i, word in enumerate(words)))
-        .withColumn("n_days", sum(F.bit_count(word) for word in words).cast("long"))
-        .drop(*words)
+             *(F.bit_or(bits).alias(word) for bits, word in zip(_day_bits(), DAY_WORDS)))
     )
 
 
+def _yearly_records(readings: DataFrame) -> DataFrame:
+    """Number of reported days, readings, first and last date per station, element and year."""
+    return _yearly_days(readings).withColumn("n_days", sum(F.bit_count(word) for word in DAY_WORDS).cast("long")).drop(*DAY_WORDS)
+
+
 def coverage_by_year(readings: DataFrame) -> DataFrame:
     """Days reported and readings received per station, element and year."""
     return _yearly_records(readings).select("station_id", "element", "year", "n_days", "n_readings")
@@ -219,9 +235,19 @@ def approx_monthly_quantiles(readings: DataFrame, start_year: int = 1990, end_ye
 
 
 def approx_distinct_stations(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ count of distinct reporting stations per date and element."""
-    return readings.groupBy("date", "element").agg(
-        F.approx_count_distinct("station_id", rsd).alias("n_stations")
+    """HyperLogLog++ count of distinct reporting stations per date and element.
+
+    A sketch takes kilobytes, so the days of each station and year are brought together by element and year
+    before any is made: each date's sketch exists once, and none is shuffled.
+    """
+    calendar = readings.sparkSession.range(366).select(F.col("id").cast("int").alias("day")).select(
+        "day", *(bits.alias(f"only_{word}") for bits, word in zip(_day_bits(), DAY_WORDS)))
+    reported = reduce(or_, (F.col(word).bitwiseAND(F.col(f"only_{word}")) != 0 for word in DAY_WORDS))
+    return (
+        _yearly_days(readings).repartition(SKETCH_TASKS, "element", "year")
+        .join(F.broadcast(calendar), reported)
+        .groupBy("element", "year", "day").agg(F.approx_count_distinct("station_id", rsd).alias("n_stations"))
+        .select(F.date_add(F.make_date("year", F.lit(1), F.lit(1)), F.col("day")).alias("date"), "element", "n_stations")
     )
 
 

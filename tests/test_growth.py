@@ -52,3 +52,11 @@ def _days(spark):
     rows = [("A", "2024-12-31", 1.0), ("A", "2024-12-31", 3.0), ("B", "2024-12-31", 5.0), ("A", "2024-12-01", 2.5)]
     return spark.createDataFrame([(s, datetime.date.fromisoformat(d), "PRCP", v) for s, d, v in rows],
                                  "station_id string, date date, element string, value float")
+
+
+def test_station_sketches_are_not_shuffled(spark):
+    stations = series.approx_distinct_stations(_days(spark))
+    assert sorted(map(tuple, stations.collect())) == [
+        (datetime.date(2024, 12, 1), "PRCP", 1), (datetime.date(2024, 12, 31), "PRCP", 2)]
+    sketches, moved = _plan(stations).split("RepartitionByExpression")
+    assert "approx_count_distinct" in sketches and "approx_count_distinct" not in moved
