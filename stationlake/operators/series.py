@@ -203,13 +203,21 @@ def period_of_record(readings: DataFrame) -> DataFrame:
 
 
 def monthly_precip_total(readings: DataFrame) -> DataFrame:
-    """Monthly total of daily amounts (a day's largest PRCP value) and days with a reading."""
-    days = readings.groupBy("station_id", "date").agg(F.max("value").alias("amount"))
-    return days.groupBy(
-        "station_id", F.year("date").alias("year"), F.month("date").alias("month")
-    ).agg(
-        F.sum(F.col("amount").cast("double")).alias("total_prcp"),
-        F.count(F.lit(1)).alias("n_days"),
+    """Monthly total of daily amounts (a day's largest PRCP value) and days with a reading.
+
+    The days of a month are columns of one row, so that a task holds months instead of days.
+    """
+    days = [f"day{i}" for i in range(1, 32)]
+    months = (
+        readings.select("station_id", F.year("date").alias("year"), F.month("date").alias("month"), F.day("date").alias("day"), "value")
+        .groupBy("station_id", "year", "month")
+        .agg(*(F.max(F.when(F.col("day") == i, F.col("value"))).alias(day) for i, day in enumerate(days, 1)))
+    )
+    amounts = months.select("station_id", "year", "month", F.array_compact(F.array(*(F.col(day).cast("double") for day in days))).alias("amounts"))
+    return amounts.select(
+        "station_id", "year", "month",
+        F.aggregate("amounts", F.lit(0.0), lambda total, amount: total + amount).alias("total_prcp"),
+        F.size("amounts").cast("long").alias("n_days"),
     )
 
 

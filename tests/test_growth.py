@@ -54,6 +54,12 @@ def _days(spark):
                                  "station_id string, date date, element string, value float")
 
 
+def test_months_are_totalled_without_a_row_for_each_day(spark):
+    total = series.monthly_precip_total(_days(spark))
+    assert sorted(map(tuple, total.collect())) == [("A", 2024, 12, 5.5, 2), ("B", 2024, 12, 5.0, 1)]
+    assert _plan(total).count("Aggregate [") == 1
+
+
 def test_station_sketches_are_not_shuffled(spark):
     stations = series.approx_distinct_stations(_days(spark))
     assert sorted(map(tuple, stations.collect())) == [
