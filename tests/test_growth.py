@@ -66,3 +66,15 @@ def test_station_sketches_are_not_shuffled(spark):
         (datetime.date(2024, 12, 1), "PRCP", 1), (datetime.date(2024, 12, 31), "PRCP", 2)]
     sketches, moved = _plan(stations).split("RepartitionByExpression")
     assert "approx_count_distinct" in sketches and "approx_count_distinct" not in moved
+
+
+def test_streamed_readings_are_stored_without_a_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(streams, "_partials", lambda spark, folder, job, schema, max_files, reduce: plans.append(reduce) or spark.createDataFrame(
+        [], f"source_file string, fetched_at timestamp_ntz, {schema}"))
+    streams.stream_daily_median(spark, "unused")
+    typed = spark.createDataFrame([("A.csv.gz", FIRST, "TMAX", datetime.date(2024, 1, 1), 10.0)] * 2,
+                                  "source_file string, fetched_at timestamp_ntz, element string, date date, value float")
+    stored = plans[0](typed)
+    assert stored.groupBy().sum("n").first()[0] == 2
+    assert "Aggregate" not in _plan(stored)
