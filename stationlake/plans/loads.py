@@ -203,17 +203,21 @@ FROM reasoned WHERE reason IS NOT NULL
 """
 
 
-def element_frame(spark: SparkSession, input_dir: str, elements=("TMAX", "TMIN")) -> DataFrame:
-    """element, station_id, date, value of the loaded observations for the listed elements."""
-    loaded = observations.observations_of(classified_frame(spark, input_dir))
+def element_frame(spark: SparkSession, input_dir: str, elements=("TMAX", "TMIN"), loaded: DataFrame | None = None) -> DataFrame:
+    """element, station_id, date, value of the observations for the listed elements.
+
+    They are taken from `loaded`, the rows of a load that has just been made, or else from the raw lines.
+    """
+    if loaded is None:
+        loaded = observations.observations_of(classified_frame(spark, input_dir))
     return observations.element_rows(loaded, list(elements))
 
 
 def split_by_element(spark: SparkSession, input_dir: str, elements=("TMAX", "TMIN"),
-                     table: str = "element_tables") -> DataFrame:
-    """Publish one daily table per element, as partitions `element=<code>` of one table."""
+                     table: str = "element_tables", loaded: DataFrame | None = None) -> DataFrame:
+    """Publish one daily table per element, as partitions `element=<code>` of one table (`loaded`: see element_frame)."""
     path = table_path(spark, input_dir, table)
-    publish(element_frame(spark, input_dir, elements), path, partition_by=["element"])
+    publish(element_frame(spark, input_dir, elements, loaded), path, partition_by=["element"])
     return read_published(spark, path, schema="element string, station_id string, date date, value float").select(
         "element", "station_id", "date", "value")
 

@@ -42,15 +42,18 @@ def monthly_means_nested(tmax: DataFrame, start_year: int = 1990, end_year: int
     )
 
 
-def _loaded_tmax(spark, input_dir):
-    return loads.element_frame(spark, input_dir, ("TMAX",)).select("station_id", "date", "value")
+def _loaded_tmax(spark, input_dir, loaded=None):
+    return loads.element_frame(spark, input_dir, ("TMAX",), loaded).select("station_id", "date", "value")
 
 
 def monthly_report(spark: SparkSession, input_dir: str, start_year: int = 1990, end_year: int = 2000,
-                   report: str = "monthly_report") -> DataFrame:
-    """Nested monthly TMAX means per station, published as JSON with one station per line."""
+                   report: str = "monthly_report", loaded: DataFrame | None = None) -> DataFrame:
+    """Nested monthly TMAX means per station, published as JSON with one station per line.
+
+    `loaded` holds the rows of a load that has just been made; without it the raw lines are read.
+    """
     path = table_path(spark, input_dir, "reports", report)
-    publish_json_lines(monthly_means_nested(_loaded_tmax(spark, input_dir), start_year, end_year), path)
+    publish_json_lines(monthly_means_nested(_loaded_tmax(spark, input_dir, loaded), start_year, end_year), path)
     return read_json_lines(spark, path, MONTHLY_REPORT_SCHEMA)
 
 
@@ -169,18 +172,18 @@ def monthly_refresh_run(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Returns one row per step: step, outcome ('done' or 'refused') and n_rows, its output rows. A city list
     with a faulty key leaves the stored cities table as it was; n_rows then counts the faults. The
-    later steps go on, since they tell places apart by name and position, not by that key.
+    later steps go on, since they tell places apart by name and position, not by that key. The
+    element tables and the monthly report are made from the observations that the run has loaded.
     """
-    steps = [
-        ("load_stations", loads.load_stations),
-        ("assign_station_city", geo.assign_station_city),
-        ("load_observations", loads.load_observations),
-        ("split_by_element", loads.split_by_element),
-        ("monthly_report", monthly_report),
-        ("city_temperature_report", geo.city_temperature_report),
-    ]
     faults = loads.load_cities(spark, input_dir).count()
     done = [("load_cities", "refused" if faults else "done", faults)]
-    for name, job in steps:
+    for name, job in [("load_stations", loads.load_stations), ("assign_station_city", geo.assign_station_city)]:
         done.append((name, "done", job(spark, input_dir).count()))
+    loaded = loads.load_observations(spark, input_dir)
+    done += [
+        ("load_observations", "done", loaded.count()),
+        ("split_by_element", "done", loads.split_by_element(spark, input_dir, loaded=loaded).count()),
+        ("monthly_report", "done", monthly_report(spark, input_dir, loaded=loaded).count()),
+        ("city_temperature_report", "done", geo.city_temperature_report(spark, input_dir).count()),
+    ]
     return spark.createDataFrame(done, "step string, outcome string, n_rows long")

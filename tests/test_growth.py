@@ -47,6 +47,15 @@ def test_dates_of_lines_are_parsed_once(spark):
     assert typed.where("reason is null").count() == len(LINES)
 
 
+def test_refresh_run_classifies_the_lines_once(spark, sf_tiny, monkeypatch):
+    def again(*_):
+        raise AssertionError("the lines were classified again")
+
+    monkeypatch.setattr(loads, "classified_frame", again)
+    steps = {row["step"]: row["n_rows"] for row in reports.monthly_refresh_run(spark, sf_tiny).collect()}
+    assert steps["split_by_element"] > 0 and steps["monthly_report"] > 0
+
+
 def _days(spark):
     """Made-up readings of two stations, on the last day of a leap year and days of one month, one of them twice."""
     rows = [("A", "2024-12-31", 1.0), ("A", "2024-12-31", 3.0), ("B", "2024-12-31", 5.0), ("A", "2024-12-01", 2.5)]
