@@ -1,6 +1,6 @@
 """Checks on raw observation lines: repeated lines, late revisions and orphan files.
 
-Counts per file are aggregated partially before they are shuffled. Lines that differ nearly all are
+Counts per file are aggregated partially before they are shuffled. Lines that have to be compared are
 shuffled first instead, over a number of tasks that follows theirs, so that no task holds more as tables grow.
 """
 
@@ -13,31 +13,52 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import parse_compact_date, parse_number, station_of_file
 from stationlake.operators.joins import bounded_side
+from stationlake.session import cut_lineage
 
 LINE_COLUMNS = ["source_file", "fetched_at", "id", "date", "element", "data_value",
                 "m_flag", "q_flag", "s_flag", "obs_time"]
 #: Lines that one task compares, on average.
 LINES_PER_TASK = 500_000
+#: Months, a number each, that may be copied to every executor.
+BROADCAST_MONTHS = 3_000_000
 
 
 def _tasks(n_lines: int | None) -> int:
     return max(1, ceil((n_lines or 0) / LINES_PER_TASK))
 
 
+def _crowded_months(lines: DataFrame) -> DataFrame:
+    """Months of a download and element that hold more lines than days, as their column `month`.
+
+    The days are bits of one number, so that partial results combine to one row for each month before they are
+    shuffled. A line without a proper day sets no bit, which leaves its month among the crowded ones.
+    """
+    day = F.expr("shiftleft(1L, try_cast(substring(date, 7, 2) AS INT))")
+    return (
+        lines.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.bit_or(day).alias("days"))
+        .where(F.col("n") > F.coalesce(F.bit_count("days"), F.lit(0))).select("month")
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Downloads holding exact repeated lines: source_file, fetched_at, n_lines, n_repeats.
 
-    Lines are counted per distinct content first (nulls compare equal in grouping),
-    then per download. The years of a download are shuffled in the order of the file, in which lines compress best.
+    Equal lines share their download, element and day, so only months with more lines than days can hold any. The lines
+    of these months alone are compared (nulls compare equal in grouping); all lines are, if the months are too many to
+    be copied to every executor. The years of a download are shuffled in the order of the file, in which lines compress best.
     """
-    years = lines.select(*LINE_COLUMNS, F.substring("date", 1, 4).alias("year")).repartition(
-        _tasks(lines.count()), "source_file", "fetched_at", "year")
-    distinct_lines = years.groupBy(*LINE_COLUMNS, "year").agg(F.count(F.lit(1)).alias("n"))
+    by_month = lines.select(*LINE_COLUMNS, F.substring("date", 1, 4).alias("year"),
+                            F.xxhash64("source_file", "fetched_at", "element", F.substring("date", 1, 6)).alias("month"))
+    crowded = cut_lineage(_crowded_months(by_month))
+    compared = by_month.join(F.broadcast(crowded), "month", "left_semi") if crowded.count() <= BROADCAST_MONTHS else by_month
+    repeats = (
+        compared.drop("month").repartition(_tasks(lines.count()), "source_file", "fetched_at", "year")
+        .groupBy(*LINE_COLUMNS, "year").agg((F.count(F.lit(1)) - 1).alias("n_repeats"))
+        .select("source_file", "fetched_at", F.lit(0).alias("n_lines"), "n_repeats")
+    )
     return (
-        distinct_lines.groupBy("source_file", "fetched_at")
-        .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"))
-        .select("source_file", "fetched_at", "n_lines",
-                (F.col("n_lines") - F.col("n_distinct")).alias("n_repeats"))
+        lines.select("source_file", "fetched_at", F.lit(1).alias("n_lines"), F.lit(0).alias("n_repeats")).unionByName(repeats)
+        .groupBy("source_file", "fetched_at").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_repeats").alias("n_repeats"))
         .where(F.col("n_repeats") > 0)
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stationlake.operators import lines, observations, series
 from stationlake.plans import loads, reports
@@ -41,6 +42,24 @@ def test_number_of_tasks_follows_the_lines(spark, monkeypatch, report, want):
     assert "RepartitionByExpression" in _plan(got) and ", 5" in _plan(got)
 
 
+#: Made-up lines of one download: two months of days, in which a day repeats, a day is revised, and lines without a proper date repeat.
+MONTHS = [("B.csv.gz", FIRST, "B", date, "TMAX", value, None, None, None, None) for date, value in [
+    *((f"2024{month:02}{day:02}", "10") for month in (1, 2) for day in range(1, 29)), ("20240205", "10"), ("20240206", "11"),
+    (None, "10"), (None, "10"), (None, "10"), ("2024-01-01", "10"), ("2024-01-01", "10"), ("202403", None)]]
+
+
+@pytest.mark.parametrize("too_many_months, n_compared", [(False, 36), (True, 64)])
+def test_only_months_with_more_lines_than_days_are_compared(spark, monkeypatch, too_many_months, n_compared):
+    if too_many_months:
+        monkeypatch.setattr(lines, "BROADCAST_MONTHS", 0)
+    compared = []
+    repartition = DataFrame.repartition
+    monkeypatch.setattr(DataFrame, "repartition", lambda df, *args: compared.append(df.count()) or repartition(df, *args))
+    got = lines.repeated_lines(spark.createDataFrame(MONTHS, LINES_SCHEMA))
+    assert [tuple(row) for row in got.collect()] == [("B.csv.gz", FIRST, 64, 4)]
+    assert compared == [n_compared]
+
+
 def test_dates_of_lines_are_parsed_once(spark):
     typed = observations.classify(spark.createDataFrame(LINES, LINES_SCHEMA))
     assert _plan(typed).count("RLIKE(date") == 1
